@@ -38,41 +38,56 @@ def order_bucket(x: Column) -> Column:
     )
 
 
-def value_positions(df: DataFrame, value: str, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def value_positions(
+    df: DataFrame, value: str, scope: Sequence[str] = (), weight: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Distinct values with their count and the number of smaller values.
 
     Returns ``(values, buckets)``: ``values`` has the scope columns,
     ``value``, ``_bucket``, ``_count`` (rows equal to it), ``_below`` (rows
     smaller than it) and ``_n`` (rows in the scope); ``buckets`` has the
     scope columns, ``_bucket``, ``_offset``, ``_bucket_rows`` and ``_n``.
-    Null values are ignored.
+    Null values are ignored. With ``weight``, ``values`` also has
+    ``_weight`` (the weight summed over rows equal to the value) and
+    ``_below_weight`` (summed over smaller values), for prefix sums.
     """
     scope = list(scope)
+    w = F.col(weight).cast("double") if weight else F.lit(0.0)
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*scope, value)
-        .agg(F.count(F.lit(1)).alias("_count"))
+        .agg(F.count(F.lit(1)).alias("_count"), F.sum(w).alias("_weight"))
         .withColumn("_bucket", order_bucket(F.col(value).cast("double")))
     )
     in_bucket = Window.partitionBy(*scope, "_bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    counts = counts.withColumn("_before", F.coalesce(F.sum("_count").over(in_bucket), F.lit(0)))
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_count").over(in_bucket), F.lit(0))).withColumn(
+        "_before_weight", F.coalesce(F.sum("_weight").over(in_bucket), F.lit(0.0))
+    )
 
-    bucket_rows = counts.groupBy(*scope, "_bucket").agg(F.sum("_count").alias("_bucket_rows"))
+    bucket_rows = counts.groupBy(*scope, "_bucket").agg(
+        F.sum("_count").alias("_bucket_rows"), F.sum("_weight").alias("_bucket_weight")
+    )
     earlier = Window.partitionBy(*scope).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*scope)
-    buckets = bucket_rows.withColumn(
-        "_offset", F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0))
-    ).withColumn("_n", F.sum("_bucket_rows").over(whole))
+    buckets = (
+        bucket_rows.withColumn("_offset", F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)))
+        .withColumn("_offset_weight", F.coalesce(F.sum("_bucket_weight").over(earlier), F.lit(0.0)))
+        .withColumn("_n", F.sum("_bucket_rows").over(whole))
+    )
 
-    values = counts.join(buckets.select(*scope, "_bucket", "_offset", "_n"), [*scope, "_bucket"]).select(
+    values = counts.join(
+        buckets.select(*scope, "_bucket", "_offset", "_offset_weight", "_n"), [*scope, "_bucket"]
+    ).select(
         *scope,
         value,
         "_bucket",
         "_count",
         (F.col("_offset") + F.col("_before")).alias("_below"),
         "_n",
+        "_weight",
+        (F.col("_offset_weight") + F.col("_before_weight")).alias("_below_weight"),
     )
     return values, buckets
 
@@ -145,3 +160,26 @@ def exact_quantiles(
         *[F.max(F.when(F.col("qi") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
     )
     return out
+
+
+def locate_positions(
+    values: DataFrame, buckets: DataFrame, targets: DataFrame, value: str, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Finds, for each target row with a 0-based position ``_k``, the value there.
+
+    ``targets`` holds the scope columns, ``_k`` and any payload columns; the
+    result adds ``value`` and the located value's ``_below``, ``_count``,
+    ``_weight`` and ``_below_weight``. The bucket is found by a range join
+    against the bucket table (small: at most one row per bucket), then the
+    value by an equi-join on the bucket.
+    """
+    scope = list(scope)
+    inside = (F.col("t._k") >= F.col("b._offset")) & (F.col("t._k") < F.col("b._offset") + F.col("b._bucket_rows"))
+    for c in scope:
+        inside = inside & (F.col(f"t.{c}") == F.col(f"b.{c}"))
+    located = targets.alias("t").join(buckets.select(*scope, "_bucket", "_offset", "_bucket_rows").alias("b"), inside)
+    located = located.select("t.*", F.col("b._bucket").alias("_bucket"))
+    picked = located.join(values, [*scope, "_bucket"]).where(
+        (F.col("_k") >= F.col("_below")) & (F.col("_k") < F.col("_below") + F.col("_count"))
+    )
+    return picked.drop("_bucket")
