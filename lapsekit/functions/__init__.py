@@ -5,6 +5,7 @@ from lapsekit.functions.dates import (
     days_between,
     is_weekend,
     minus_days,
+    parse_wall_time,
     strftime_to_spark,
 )
 from lapsekit.functions.values import (
@@ -24,6 +25,7 @@ __all__ = [
     "days_between",
     "is_weekend",
     "minus_days",
+    "parse_wall_time",
     "strftime_to_spark",
     "MISSING_TOKENS",
     "NUMBER_PATTERN",

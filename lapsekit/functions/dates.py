@@ -28,6 +28,17 @@ def minus_days(ts: Column, days: int) -> Column:
     return ts - F.make_dt_interval(F.lit(days))
 
 
+def parse_wall_time(text: Column, pattern: Column) -> Column:
+    """Parses ``text`` with a Spark datetime ``pattern`` into ``timestamp_ntz``.
+
+    The whole text must match; impossible dates give null. The value is
+    parsed as UTC and shifted back onto the zone-free axis, so daylight
+    saving gaps of the session zone cannot move it.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.concat(pattern, F.lit(" Z")))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def is_weekend(ts: Column) -> Column:
     """True when the calendar day of ``ts`` is a Saturday or Sunday."""
     return F.weekday(F.to_date(ts)) >= 5
