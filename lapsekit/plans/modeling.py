@@ -25,9 +25,9 @@ from lapsekit.sources.workdir import checkpoint_root
 SETTINGS = FamilySettings()
 
 
-def training_table(spark: SparkSession, folder: str) -> DataFrame:
+def training_table(spark: SparkSession, folder: str, threshold: int = 60) -> DataFrame:
     tx = clean_purchases(spark, folder)
-    return fx.training_table(fx.feature_matrix(tx), fx.churn_labels(tx, 60))
+    return fx.training_table(fx.feature_matrix(tx), fx.churn_labels(tx, threshold))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +52,10 @@ def smote(spark: SparkSession, folder: str) -> DataFrame:
     return prepared.train.select("customer_id", "is_churned", "synthetic", "features")
 
 
-def _fingerprint(spark: SparkSession, folder: str) -> str:
+def _fingerprint(spark: SparkSession, folder: str, threshold: int = 60) -> str:
     raw = read_table(spark, folder, "purchases")
     row = raw.agg(F.count(F.lit(1)).alias("n"), F.max("ingested_at").alias("m"), F.sum(F.pmod(F.xxhash64(*raw.columns), F.lit(2147483647))).alias("h")).first()
-    return hashlib.sha1(f"{folder}|{row['n']}|{row['m']}|{row['h']}|{SETTINGS}".encode()).hexdigest()[:16]
+    return hashlib.sha1(f"{folder}|{threshold}|{row['n']}|{row['m']}|{row['h']}|{SETTINGS}".encode()).hexdigest()[:16]
 
 
 class TrainedRun:
@@ -100,11 +100,11 @@ class TrainedRun:
         return self.spark.read.parquet(f"{self.path}/split")
 
 
-def trained_run(spark: SparkSession, folder: str) -> TrainedRun:
+def trained_run(spark: SparkSession, folder: str, threshold: int = 60) -> TrainedRun:
     """The stored training run for this input, fitting it first if needed."""
-    run = TrainedRun(spark, f"{checkpoint_root(spark)}/lapsekit/models/{_fingerprint(spark, folder)}")
+    run = TrainedRun(spark, f"{checkpoint_root(spark)}/lapsekit/models/{_fingerprint(spark, folder, threshold)}")
     if not run.exists():
-        prepared = selection.prepare(training_table(spark, folder))
+        prepared = selection.prepare(training_table(spark, folder, threshold))
         models = selection.fit_all(prepared, SETTINGS)
         cv = selection.cross_validate(prepared, SETTINGS)
         board = selection.leaderboard(prepared, models, cv)
