@@ -61,7 +61,12 @@ def fit_all(prepared: Prepared, settings: FamilySettings = FamilySettings(), fam
 
 
 def cross_validate(
-    prepared: Prepared, settings: FamilySettings = FamilySettings(), families=FAMILIES, folds: int = prep.FOLDS, seed: int = prep.SEED
+    prepared: Prepared,
+    settings: FamilySettings = FamilySettings(),
+    families=FAMILIES,
+    folds: int = prep.FOLDS,
+    seed: int = prep.SEED,
+    store: str | None = None,
 ) -> DataFrame:
     """Mean and population deviation of positive-class F1 over stratified folds.
 
@@ -73,17 +78,26 @@ def cross_validate(
     key = F.coalesce(F.col("customer_id"), F.sha2(F.to_json(F.col("features")), 256))
     folded = prep.assign_folds(rows, key, folds, seed).cache()
 
+    spark = prepared.train.sparkSession
+
     def one(family: str, k: int) -> float:
+        done = f"{store}/{family}_{k}" if store else None
+        if done:
+            try:
+                return float(spark.read.parquet(done).first()["f1"])
+            except Exception:
+                pass
         fit_rows = prep.with_class_weight(folded.where(F.col("fold") != k).drop("fold"))
         held = folded.where(F.col("fold") == k).drop("fold")
         model = fit_family(family, fit_rows, prepared.features, settings)
-        m = metrics.classification_metrics(model.score(held)).first()
-        return float(m["f1_score"])
+        f1 = float(metrics.classification_metrics(model.score(held)).first()["f1_score"])
+        if done:
+            spark.createDataFrame([(f1,)], "f1 double").write.mode("overwrite").parquet(done)
+        return f1
 
     with _pool(len(families) * folds) as pool:
         futures = {(f, k): pool.submit(one, f, k) for f in families for k in range(folds)}
         scores = {key_: fut.result() for key_, fut in futures.items()}
-    spark = prepared.train.sparkSession
     rows_out = []
     for f in families:
         s = [scores[(f, k)] for k in range(folds)]

@@ -102,7 +102,7 @@ class FittedFamily:
     def save(self, path: str) -> None:
         for key, model in self.models.items():
             model.write().overwrite().save(f"{path}/{key}")
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         meta = json.dumps({"name": self.name, "features": self.features, "fourier": self.fourier, "models": list(self.models)})
         spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
 

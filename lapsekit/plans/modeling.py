@@ -58,66 +58,100 @@ def _fingerprint(spark: SparkSession, folder: str, threshold: int = 60) -> str:
     return hashlib.sha1(f"{folder}|{threshold}|{row['n']}|{row['m']}|{row['h']}|{SETTINGS}".encode()).hexdigest()[:16]
 
 
+ROWS_PER_PARTITION = 200_000
+
+
 class TrainedRun:
-    """Models, scaler, leaderboard and split of one training run on disk."""
+    """A training run stored piece by piece under the checkpoint folder.
+
+    The prepared train and test rows, the scaler and the split are written
+    once; each family's model and each (family, fold) score is written as
+    soon as it is fitted. A later call, or a restarted job, loads what is
+    there and fits only what is missing, so no fit is repeated and a lost
+    job resumes where it stopped. Writing the prepared rows also cuts their
+    lineage before the iterative fits.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, table: DataFrame):
+        self.spark, self.path, self._table = spark, path, table
 
-    def exists(self) -> bool:
+    def _exists(self, sub: str) -> bool:
         try:
-            self.spark.read.parquet(f"{self.path}/done").first()
+            self.spark.read.parquet(f"{self.path}/{sub}").limit(1).collect()
             return True
         except Exception:
             return False
 
-    def save(self, prepared: selection.Prepared, models: dict[str, FittedFamily], board: DataFrame) -> None:
-        for name, model in models.items():
-            model.save(f"{self.path}/models/{name}")
-        rows = [(f, m, s, i) for i, (f, (m, s)) in enumerate(prepared.scaler.items())]
-        self.spark.createDataFrame(rows, "feature string, mean double, deviation double, position int").write.mode(
-            "overwrite"
-        ).parquet(f"{self.path}/scaler")
-        board.write.mode("overwrite").parquet(f"{self.path}/leaderboard")
-        prepared.split.write.mode("overwrite").parquet(f"{self.path}/split")
-        champion = board.where("is_champion").select("model_name").first()[0]
-        self.spark.createDataFrame([(champion,)], "champion string").write.mode("overwrite").parquet(f"{self.path}/done")
+    def prepared(self) -> selection.Prepared:
+        if not self._exists("prepared_done"):
+            prepared = selection.prepare(self._table)
+            rows = prepared.train.count()
+            parts = max(1, -(-rows // ROWS_PER_PARTITION))
+            prepared.train.repartition(parts).write.mode("overwrite").parquet(f"{self.path}/train")
+            prepared.test.repartition(max(1, parts // 4)).write.mode("overwrite").parquet(f"{self.path}/test")
+            prepared.split.write.mode("overwrite").parquet(f"{self.path}/split")
+            rows_ = [(f, m, sd, i) for i, (f, (m, sd)) in enumerate(prepared.scaler.items())]
+            self.spark.createDataFrame(rows_, "feature string, mean double, deviation double, position int").write.mode(
+                "overwrite"
+            ).parquet(f"{self.path}/scaler")
+            self.spark.createDataFrame([(rows,)], "rows long").write.mode("overwrite").parquet(f"{self.path}/prepared_done")
+        features, stats = self.scaler()
+        read = self.spark.read.parquet
+        return selection.Prepared(
+            features, stats, read(f"{self.path}/split"), read(f"{self.path}/train").cache(),
+            read(f"{self.path}/test").cache(), read(f"{self.path}/train"),
+        )
 
     def scaler(self) -> tuple[list[str], dict[str, tuple[float, float]]]:
         rows = sorted(self.spark.read.parquet(f"{self.path}/scaler").collect(), key=lambda r: r["position"])
         return [r["feature"] for r in rows], {r["feature"]: (r["mean"], r["deviation"]) for r in rows}
 
-    def champion(self) -> str:
-        return self.spark.read.parquet(f"{self.path}/done").first()[0]
-
     def model(self, name: str) -> FittedFamily:
+        if not self._exists(f"models/{name}/done"):
+            prepared = self.prepared()
+            fitted = fit_family(name, prepared.train, prepared.features, SETTINGS)
+            fitted.save(f"{self.path}/models/{name}")
+            self.spark.createDataFrame([(name,)], "name string").write.mode("overwrite").parquet(f"{self.path}/models/{name}/done")
         return FittedFamily.load(self.spark, f"{self.path}/models/{name}")
 
+    def models(self) -> dict[str, FittedFamily]:
+        with selection._pool(len(FAMILIES)) as pool:
+            futures = {f: pool.submit(self.model, f) for f in FAMILIES}
+            return {f: fut.result() for f, fut in futures.items()}
+
+    def cross_validation(self) -> DataFrame:
+        if not self._exists("cv"):
+            prepared = self.prepared()
+            cv = selection.cross_validate(prepared, SETTINGS, store=f"{self.path}/folds")
+            cv.write.mode("overwrite").parquet(f"{self.path}/cv")
+        return self.spark.read.parquet(f"{self.path}/cv")
+
     def leaderboard(self) -> DataFrame:
+        if not self._exists("leaderboard"):
+            prepared = self.prepared()
+            board = selection.leaderboard(prepared, self.models(), self.cross_validation())
+            board.write.mode("overwrite").parquet(f"{self.path}/leaderboard")
         return self.spark.read.parquet(f"{self.path}/leaderboard")
 
+    def champion(self) -> str:
+        return self.leaderboard().where("is_champion").select("model_name").first()[0]
+
     def split(self) -> DataFrame:
+        self.prepared()
         return self.spark.read.parquet(f"{self.path}/split")
 
 
 def trained_run(spark: SparkSession, folder: str, threshold: int = 60) -> TrainedRun:
-    """The stored training run for this input, fitting it first if needed."""
-    run = TrainedRun(spark, f"{checkpoint_root(spark)}/lapsekit/models/{_fingerprint(spark, folder, threshold)}")
-    if not run.exists():
-        prepared = selection.prepare(training_table(spark, folder, threshold))
-        models = selection.fit_all(prepared, SETTINGS)
-        cv = selection.cross_validate(prepared, SETTINGS)
-        board = selection.leaderboard(prepared, models, cv)
-        run.save(prepared, models, board)
-    return run
+    """The stored training run for this input and threshold."""
+    path = f"{checkpoint_root(spark)}/lapsekit/models/{_fingerprint(spark, folder, threshold)}"
+    return TrainedRun(spark, path, training_table(spark, folder, threshold))
 
 
 def _train_one(spark: SparkSession, folder: str, family: str) -> DataFrame:
-    table = training_table(spark, folder).cache()
-    prepared = selection.prepare(table)
-    model = fit_family(family, prepared.train, prepared.features, SETTINGS)
-    model.save(f"{checkpoint_root(spark)}/lapsekit/fitted/{_fingerprint(spark, folder)}/{family}")
-    return selection.family_predictions(prepared, table, model)
+    run = trained_run(spark, folder)
+    prepared = run.prepared()
+    model = run.model(family)
+    return selection.family_predictions(prepared, training_table(spark, folder), model)
 
 
 def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,8 +181,7 @@ def train_boosted_balanced(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold stratified F1 of every family on the prepared train rows."""
-    prepared = selection.prepare(training_table(spark, folder))
-    return selection.cross_validate(prepared, SETTINGS)
+    return trained_run(spark, folder).cross_validation()
 
 
 def select_champion(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,6 +192,7 @@ def select_champion(spark: SparkSession, folder: str) -> DataFrame:
 def score_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Champion probability and class for every customer."""
     run = trained_run(spark, folder)
+    run.prepared()
     features, stats = run.scaler()
     model = run.model(run.champion())
     return selection.score_customers(model, fx.feature_matrix(clean_purchases(spark, folder)), stats)
@@ -173,21 +207,20 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Scores from the champion before saving and after reloading it.
 
-    The champion is fitted, kept in memory, saved with the scaler, and read
-    back from storage; both versions score every customer.
+    The champion is fitted in memory, saved with its scaler, and read back
+    from storage; both versions score every customer.
     """
     run = trained_run(spark, folder)
-    features, stats = run.scaler()
     name = run.champion()
-    table = training_table(spark, folder).cache()
-    prepared = selection.prepare(table)
+    prepared = run.prepared()
     live = fit_family(name, prepared.train, prepared.features, SETTINGS)
     path = f"{run.path}/roundtrip/{name}"
     live.save(path)
     reloaded = FittedFamily.load(spark, path)
-    matrix = fx.feature_matrix(clean_purchases(spark, folder))
-    before = selection.score_customers(live, matrix, prepared.scaler)
-    after = selection.score_customers(reloaded, matrix, prepared.scaler).select(
+    _, stats = run.scaler()
+    matrix = fx.feature_matrix(clean_purchases(spark, folder)).cache()
+    before = selection.score_customers(live, matrix, stats)
+    after = selection.score_customers(reloaded, matrix, stats).select(
         "customer_id", F.col("churn_probability").alias("reloaded_probability")
     )
     return before.join(after, "customer_id").select("customer_id", "model_name", "churn_probability", "reloaded_probability")
