@@ -26,8 +26,16 @@ TRANSACTION_SCHEMA = T.StructType(
     ]
 )
 
+# A quoted empty field ("") is an empty string and an unquoted empty field
+# is null. The CSV reader would turn both into null, so quoted empty fields
+# are read as this marker first and mapped back to ''.
+_EMPTY_MARK = "\u0000empty\u0000"
+
 _WRITE_OPTIONS = {
     "header": "true",
+    "nullValue": "",
+    "emptyValue": '""',
+    "quoteAll": "false",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -38,6 +46,8 @@ _WRITE_OPTIONS = {
 
 _READ_OPTIONS = {
     "header": "true",
+    "nullValue": "",
+    "emptyValue": _EMPTY_MARK,
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -54,7 +64,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_transactions_export(spark: SparkSession, path: str) -> DataFrame:
     """Reads files written by :func:`write_csv` back with the transaction schema."""
-    return spark.read.options(**_READ_OPTIONS).option("encoding", "UTF-8").schema(TRANSACTION_SCHEMA).csv(path)
+    df = spark.read.options(**_READ_OPTIONS).option("encoding", "UTF-8").schema(TRANSACTION_SCHEMA).csv(path)
+    return restore_empty(df)
+
+
+def restore_empty(df: DataFrame) -> DataFrame:
+    """Maps the empty-field marker of text columns back to ''."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in texts})
 
 
 def file_encodings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -94,4 +111,4 @@ def read_csv(spark: SparkSession, paths: Sequence[str], infer: bool = True) -> D
     out = frames[0]
     for other in frames[1:]:
         out = out.unionByName(other, allowMissingColumns=True)
-    return out
+    return restore_empty(out)
