@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsekit.functions import days_between, exact_money, finite_or_zero, is_weekend, minus_days
-from lapsekit.operators.ranking import exact_quantiles, with_average_rank
+from lapsekit.operators.ranking import exact_quantiles, value_positions, with_average_rank
 
 GAP_BUCKET_MICROS = 3_600_000_000
 RECENT_DAYS = 90
@@ -103,12 +103,18 @@ def with_reference_date(tx: DataFrame, scope: Sequence[str] = (), as_of: Column
 
 
 def row_aggregates(tx: DataFrame, scope: Sequence[str] = (), as_of: Column | None = None) -> DataFrame:
-    """Order-free per-customer aggregates, one partially aggregated pass.
+    """Order-free per-customer aggregates.
 
     Output columns: keys, ``R``, ``n``, ``total_dec``, ``amount_std``,
     ``amount_min``, ``amount_max``, ``first``, ``last``, ``recent_n``,
     ``prior_n``, ``weekend_n``, ``recent_dec``, ``older_dec``,
     ``favorite_month``, ``product_diversity``, ``favorite_product``.
+
+    Everything except the product columns is one hash aggregate of
+    fixed-width buffers (the modal month comes from twelve conditional
+    counts), combined map side. Product variety and the favourite product
+    come from a second, partially aggregated count per customer and product,
+    so a customer's distinct products are never gathered into one buffer.
     """
     keys = _keys(scope)
     dated = with_reference_date(tx, scope, as_of)
@@ -116,7 +122,8 @@ def row_aggregates(tx: DataFrame, scope: Sequence[str] = (), as_of: Column | Non
     prior = (F.col("date") >= minus_days(F.col("R"), PRIOR_DAYS)) & ~recent
     money = exact_money(F.col("amount"))
     zero = F.lit(0).cast("decimal(38,6)")
-    return dated.groupBy(*keys).agg(
+    month = F.month("date")
+    main = dated.groupBy(*keys).agg(
         F.max("R").alias("R"),
         F.count(F.lit(1)).alias("n"),
         F.sum(money).alias("total_dec"),
@@ -130,9 +137,24 @@ def row_aggregates(tx: DataFrame, scope: Sequence[str] = (), as_of: Column | Non
         F.count_if(is_weekend(F.col("date"))).alias("weekend_n"),
         F.sum(F.when(recent, money).otherwise(zero)).alias("recent_dec"),
         F.sum(F.when(~recent, money).otherwise(zero)).alias("older_dec"),
-        F.mode(F.month("date"), True).alias("favorite_month"),
-        F.count_distinct("product").alias("product_diversity"),
-        F.mode("product", True).alias("favorite_product"),
+        *[F.count_if(month == m).alias(f"_m{m}") for m in range(1, 13)],
+    )
+    # Largest count first, then the smallest month number.
+    best = F.greatest(*[F.struct(F.col(f"_m{m}").alias("c"), F.lit(-m).alias("neg")) for m in range(1, 13)])
+    main = main.withColumn("favorite_month", (-best["neg"]).cast("int")).drop(*[f"_m{m}" for m in range(1, 13)])
+    products = (
+        tx.where(F.col("product").isNotNull())
+        .groupBy(*keys, "product")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("product_diversity"),
+            F.min(F.struct((-F.col("_c")).alias("c"), F.col("product").alias("p"))).alias("_fav"),
+        )
+        .select(*keys, "product_diversity", F.col("_fav.p").alias("favorite_product"))
+    )
+    return main.join(products, keys, "left").withColumn(
+        "product_diversity", F.coalesce(F.col("product_diversity"), F.lit(0)).cast("long")
     )
 
 
@@ -166,11 +188,15 @@ def purchase_gaps(tx: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def gap_statistics(tx: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per-customer gap count, mean, sample deviation, extremes of the gaps.
-
-    Only customers with at least one gap appear; callers fill the rest.
-    Boundary gaps come from the bucket summary, so no row-level join is
-    needed here.
+    """Per-customer gap count, mean, sample deviation and extremes.
+
+    One scan and one row shuffle: rows are windowed per customer and hour
+    bucket, and the per-bucket gap sums and first/last dates are aggregated
+    on the same partitioning (no further exchange). A second window over the
+    bucket rows (at most one per bucket) adds the gap across each bucket
+    boundary. Gaps are whole days, so their sums and sums of squares are
+    exact integers and the deviation is computed exactly. Only customers
+    with at least one gap appear; callers fill the rest.
     """
     keys = _keys(scope)
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("date"))
@@ -178,24 +204,39 @@ def gap_statistics(tx: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         "_bucket", F.floor(micros / F.lit(GAP_BUCKET_MICROS)).cast("long")
     )
     within = Window.partitionBy(*keys, "_bucket").orderBy("date")
-    inner = rows.select(
-        *keys, days_between(F.lag("date").over(within), F.col("date")).alias("gap")
-    ).where(F.col("gap").isNotNull())
-
-    bounds = rows.groupBy(*keys, "_bucket").agg(
-        F.min("date").alias("_first"), F.max("date").alias("_last")
+    gap = days_between(F.lag("date").over(within), F.col("date"))
+    windowed = rows.withColumn("_gap", gap)
+    buckets = windowed.groupBy(*keys, "_bucket").agg(
+        F.count("_gap").alias("_n"),
+        F.sum("_gap").alias("_s"),
+        F.sum(F.col("_gap") * F.col("_gap")).alias("_ss"),
+        F.min("_gap").alias("_min"),
+        F.max("_gap").alias("_max"),
+        F.min("date").alias("_first"),
+        F.max("date").alias("_last"),
     )
     across = Window.partitionBy(*keys).orderBy("_bucket")
-    edge = bounds.select(
-        *keys, days_between(F.lag("_last").over(across), F.col("_first")).alias("gap")
-    ).where(F.col("gap").isNotNull())
-
-    return inner.unionByName(edge).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("gap_n"),
-        F.avg("gap").alias("gap_mean"),
-        F.stddev_samp("gap").alias("gap_std"),
-        F.max("gap").alias("gap_max"),
-        F.min("gap").alias("gap_min"),
+    edge = days_between(F.lag("_last").over(across), F.col("_first"))
+    buckets = buckets.withColumn("_edge", edge)
+    per = buckets.groupBy(*keys).agg(
+        (F.sum("_n") + F.count("_edge")).alias("gap_n"),
+        (F.coalesce(F.sum("_s"), F.lit(0)) + F.coalesce(F.sum("_edge"), F.lit(0))).alias("_s"),
+        (F.coalesce(F.sum("_ss"), F.lit(0)) + F.coalesce(F.sum(F.col("_edge") * F.col("_edge")), F.lit(0))).alias("_ss"),
+        F.least(F.min("_min"), F.min("_edge")).alias("gap_min"),
+        F.greatest(F.max("_max"), F.max("_edge")).alias("gap_max"),
+    ).where(F.col("gap_n") > 0)
+    n = F.col("gap_n").cast("decimal(38,0)")
+    s = F.col("_s").cast("decimal(38,0)")
+    ss = F.col("_ss").cast("decimal(38,0)")
+    pairs = F.col("gap_n").cast("double") * (F.col("gap_n") - F.lit(1)).cast("double")
+    variance = F.when(F.col("gap_n") > 1, (n * ss - s * s).cast("double") / pairs)
+    return per.select(
+        *keys,
+        "gap_n",
+        (F.col("_s") / F.col("gap_n")).alias("gap_mean"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("gap_std"),
+        "gap_max",
+        "gap_min",
     )
 
 
@@ -271,17 +312,19 @@ def spend_trend_columns() -> list[Column]:
     ]
 
 
-def spend_percentile(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def spend_percentile(totals: DataFrame, scope: Sequence[str] = (), positions=None) -> DataFrame:
     """Adds ``spend_percentile`` = 100 x average rank of ``total_dec`` / customers."""
-    ranked = with_average_rank(totals, "total_dec", scope, prefix="_sp_")
+    ranked = with_average_rank(totals, "total_dec", scope, prefix="_sp_", positions=positions)
     return ranked.withColumn(
         "spend_percentile", F.lit(100.0) * F.col("_sp_avg_rank") / F.col("_sp_n")
     ).drop("_sp_avg_rank", "_sp_n")
 
 
-def spend_quartile_edges(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def spend_quartile_edges(totals: DataFrame, scope: Sequence[str] = (), positions=None) -> DataFrame:
     """Exact interpolated 0, .25, .5, .75 and 1 quantiles of ``total_dec``."""
-    return exact_quantiles(totals, "total_dec", [0.0, 0.25, 0.5, 0.75, 1.0], ["e0", "e1", "e2", "e3", "e4"], scope)
+    return exact_quantiles(
+        totals, "total_dec", [0.0, 0.25, 0.5, 0.75, 1.0], ["e0", "e1", "e2", "e3", "e4"], scope, positions
+    )
 
 
 def tier_from_edges(total: Column) -> Column:
@@ -335,9 +378,12 @@ def feature_matrix(
     keys = _keys(scope)
     agg = row_aggregates(tx, scope, as_of)
     gaps = gap_statistics(tx, scope)
-    base = agg.join(gaps, keys, "left")
-    base = spend_percentile(base, scope)
-    base = value_tiers(base, scope)
+    # The customer table is read by the rank and quartile branches below;
+    # checkpointing it once keeps those branches from re-reading the rows.
+    base = agg.join(gaps, keys, "left").checkpoint(eager=True)
+    positions = value_positions(base.select(*keys, "total_dec"), "total_dec", scope)
+    base = spend_percentile(base, scope, positions)
+    base = value_tiers(base, scope, spend_quartile_edges(base, scope, positions))
     selected = base.select(
         *keys,
         *rfm_columns(base),

@@ -92,14 +92,17 @@ def value_positions(
     return values, buckets
 
 
-def with_average_rank(df: DataFrame, value: str, scope: Sequence[str] = (), prefix: str = "") -> DataFrame:
+def with_average_rank(
+    df: DataFrame, value: str, scope: Sequence[str] = (), prefix: str = "", positions=None
+) -> DataFrame:
     """Adds ``{prefix}avg_rank`` (1-based, ties averaged) and ``{prefix}n``.
 
     Rows are joined back to their value's position on the value itself; AQE
-    splits the join if one value is shared by very many rows.
+    splits the join if one value is shared by very many rows. ``positions``
+    reuses the output of :func:`value_positions`.
     """
     scope = list(scope)
-    values, _ = value_positions(df, value, scope)
+    values, _ = positions or value_positions(df, value, scope)
     ranks = values.select(
         *scope,
         value,
@@ -115,6 +118,7 @@ def exact_quantiles(
     quantiles: Sequence[float],
     names: Sequence[str],
     scope: Sequence[str] = (),
+    positions=None,
 ) -> DataFrame:
     """One row per scope with the exact, linearly interpolated quantiles.
 
@@ -123,7 +127,7 @@ def exact_quantiles(
     the buckets holding the wanted positions are read back from the values.
     """
     scope = list(scope)
-    values, buckets = value_positions(df, value, scope)
+    values, buckets = positions or value_positions(df, value, scope)
     wanted = F.array(
         *[
             F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q"))
@@ -139,15 +143,7 @@ def exact_quantiles(
         .select(*scope, F.col("w.qi").alias("qi"), "_pos", F.col("_end").cast("long").alias("_k"))
         .distinct()
     )
-    inside = (F.col("t._k") >= F.col("b._offset")) & (F.col("t._k") < F.col("b._offset") + F.col("b._bucket_rows"))
-    for c in scope:
-        inside = inside & (F.col(f"t.{c}") == F.col(f"b.{c}"))
-    located = targets.alias("t").join(
-        buckets.select(*scope, "_bucket", "_offset", "_bucket_rows").alias("b"), inside
-    ).select(*[F.col(f"t.{c}") for c in scope], "t.qi", "t._pos", "t._k", "b._bucket")
-    picked = located.join(values, [*scope, "_bucket"]).where(
-        (F.col("_k") >= F.col("_below")) & (F.col("_k") < F.col("_below") + F.col("_count"))
-    )
+    picked = locate_positions(values, buckets, targets, value, scope)
     lo = F.min_by(F.col(value).cast("double"), F.col("_k"))
     hi = F.max_by(F.col(value).cast("double"), F.col("_k"))
     per_q = picked.groupBy(*scope, "qi").agg(
@@ -156,10 +152,9 @@ def exact_quantiles(
         "_q",
         F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (F.col("_pos") - F.floor("_pos")),
     )
-    out = per_q.groupBy(*scope).agg(
+    return per_q.groupBy(*scope).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
     )
-    return out
 
 
 def locate_positions(
