@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from lapsekit.functions import days_between, exact_money, finite_or_zero, is_weekend, minus_days
 from lapsekit.operators.ranking import exact_quantiles, value_positions, with_average_rank
+from lapsekit.sources.workdir import checkpoint_root
 
 GAP_BUCKET_MICROS = 3_600_000_000
 RECENT_DAYS = 90
@@ -380,6 +381,7 @@ def feature_matrix(
     gaps = gap_statistics(tx, scope)
     # The customer table is read by the rank and quartile branches below;
     # checkpointing it once keeps those branches from re-reading the rows.
+    checkpoint_root(tx.sparkSession)
     base = agg.join(gaps, keys, "left").checkpoint(eager=True)
     positions = value_positions(base.select(*keys, "total_dec"), "total_dec", scope)
     base = spend_percentile(base, scope, positions)

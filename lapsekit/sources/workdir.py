@@ -8,23 +8,34 @@ a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is set."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    Taken from ``SparkContext.getCheckpointDir`` or ``spark.checkpoint.dir``.
+    When neither is set and Spark runs in local mode (one machine, as in
+    tests), a fresh folder under the system temporary directory is used; on
+    a cluster a missing setting is an error, since a machine-local folder
+    would not be visible to the executors.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir() or root
-    if not root:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        else:
+            raise RuntimeError(
+                "no shared checkpoint folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir"
+            )
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
