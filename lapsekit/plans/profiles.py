@@ -66,3 +66,8 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded sample of 100 clean purchase rows."""
     return cleaning.sample_rows(clean_purchases(spark, folder), 100, seed=42)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly acquisition cohorts and the share of each still buying later."""
+    return profiling.cohort_retention(clean_purchases(spark, folder))
