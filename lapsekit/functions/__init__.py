@@ -8,6 +8,7 @@ from lapsekit.functions.dates import (
     parse_wall_time,
     strftime_to_spark,
 )
+from lapsekit.functions.text import feature_label, format_currency, format_percentage, padded_id
 from lapsekit.functions.values import (
     MISSING_TOKENS,
     NUMBER_PATTERN,
@@ -21,6 +22,10 @@ from lapsekit.functions.values import (
 )
 
 __all__ = [
+    "feature_label",
+    "format_currency",
+    "format_percentage",
+    "padded_id",
     "MICROS_PER_DAY",
     "days_between",
     "is_weekend",

@@ -27,7 +27,6 @@ class Prepared:
     split: DataFrame        # customer_id, is_churned, split
     train: DataFrame        # customer_id, is_churned, synthetic, features array, weight
     test: DataFrame         # customer_id, is_churned, features array
-    train_unweighted: DataFrame
 
 
 def _vector(features: list[str]):
@@ -47,7 +46,7 @@ def prepare(table: DataFrame, features: list[str] = FEATURES, seed: int = prep.S
     train = prep.smote(scaled.where("split = 'train'").drop("split"), seed=seed)
     train = prep.with_class_weight(train).cache()
     test = scaled.where("split = 'test'").drop("split").cache()
-    return Prepared(list(features), stats, split.select("customer_id", LABEL, "split"), train, test, train)
+    return Prepared(list(features), stats, split.select("customer_id", LABEL, "split"), train, test)
 
 
 def _pool(n: int) -> ThreadPoolExecutor:

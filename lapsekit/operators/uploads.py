@@ -12,7 +12,7 @@ not end up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsekit.functions import (
@@ -23,7 +23,7 @@ from lapsekit.functions import (
     parse_wall_time,
     strftime_to_spark,
 )
-from lapsekit.operators.profiling import quality_score, VALID_SCORE
+from lapsekit.operators.profiling import VALID_SCORE, quality_score
 
 ROLES = ("customer_id", "date", "amount", "product")
 REQUIRED_ROLES = ("customer_id", "date", "amount")
@@ -151,8 +151,6 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 def table_overview(uploads: DataFrame, lines: DataFrame, n: int = 5) -> DataFrame:
     """Row count, columns and the first ``n`` lines of each upload, nulls as ''."""
-    from pyspark.sql import Window
-
     first = Window.partitionBy("upload_id").orderBy("line_no")
     head = lines.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= n)
     meta = uploads.select("upload_id", F.col("header").alias("columns"))

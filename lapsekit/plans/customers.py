@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsekit.functions import days_between
 from lapsekit.operators import cleaning, features as fx
 from lapsekit.sources.tables import read_table
 from lapsekit.sources.workdir import job_folder
@@ -144,13 +145,11 @@ def lapsed_high_value(spark: SparkSession, folder: str, limit: int = 100) -> Dat
     agg = fx.row_aggregates(tx)
     customers = agg.select(
         "customer_id",
-        fx.days_between(F.col("last"), F.col("R")).alias("days_since_last_purchase"),
+        days_between(F.col("last"), F.col("R")).alias("days_since_last_purchase"),
         F.col("total_dec").cast("double").alias("total_spend"),
         fx.clv_column(),
     ).where(F.col("days_since_last_purchase") > 60)
     top = customers.orderBy(F.desc("estimated_clv"), "customer_id").limit(limit)
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.desc("estimated_clv"), "customer_id")
     return top.select(F.row_number().over(order).cast("int").alias("rank"), *customers.columns)
 
@@ -164,7 +163,7 @@ def churn_by_value_tier(spark: SparkSession, folder: str) -> DataFrame:
             "customer_id",
             "total_dec",
             fx.clv_column(),
-            (fx.days_between(F.col("last"), F.col("R")) > 60).cast("int").alias("is_churned"),
+            (days_between(F.col("last"), F.col("R")) > 60).cast("int").alias("is_churned"),
         )
     )
     return base.groupBy("value_tier").agg(
@@ -185,7 +184,7 @@ def category_churn(spark: SparkSession, folder: str) -> DataFrame:
     agg = fx.row_aggregates(tx).select(
         "customer_id",
         "favorite_product",
-        (fx.days_between(F.col("last"), F.col("R")) > 60).cast("int").alias("is_churned"),
+        (days_between(F.col("last"), F.col("R")) > 60).cast("int").alias("is_churned"),
     )
     catalog = read_table(spark, folder, "product_catalog").select(
         F.lower(F.trim("product_name")).alias("_key"), "category"

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsekit.functions import padded_id
 from lapsekit.sources.tables import read_table
 
 # Behaviour profiles and their share of customers.
@@ -100,8 +101,8 @@ def generate_transactions(
     )
     start = F.date_sub(F.to_date(end), HISTORY_DAYS - 1)
     return rows_df.select(
-        F.concat(F.lit("TXN"), F.lpad(F.col("_row").cast("string"), 12, "0")).alias("transaction_id"),
-        F.concat(F.lit("CUST"), F.lpad(F.col("_cust").cast("string"), 9, "0")).alias("customer_id"),
+        padded_id("TXN", F.col("_row"), 12).alias("transaction_id"),
+        padded_id("CUST", F.col("_cust"), 9).alias("customer_id"),
         F.date_add(start, F.col("_day")).cast("timestamp_ntz").alias("transaction_date"),
         "amount",
         "product_name",

@@ -99,7 +99,7 @@ class TrainedRun:
         read = self.spark.read.parquet
         return selection.Prepared(
             features, stats, read(f"{self.path}/split"), read(f"{self.path}/train").cache(),
-            read(f"{self.path}/test").cache(), read(f"{self.path}/train"),
+            read(f"{self.path}/test").cache(),
         )
 
     def scaler(self) -> tuple[list[str], dict[str, tuple[float, float]]]:

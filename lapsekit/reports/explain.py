@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsekit.functions import format_percentage
 from lapsekit.operators.features import FEATURES
 from lapsekit.operators.ranking import exact_quantiles
 from lapsekit.reports.insights import importance_rows
@@ -116,9 +117,9 @@ def risk_summary(scored: DataFrame, factors: DataFrame, top: int = 3) -> DataFra
         F.transform(F.filter(F.col("_f"), lambda x: x["direction"] == "increases"), lambda x: x["factor"]), empty
     )
     summary = F.format_string(
-        "%s churn risk (probability %s%%); main factors: %s",
+        "%s churn risk (probability %s); main factors: %s",
         level,
-        F.format_number(F.col("churn_probability") * 100.0, 1),
+        format_percentage(F.col("churn_probability")),
         F.array_join(names, ", "),
     )
     return joined.select(

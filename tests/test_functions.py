@@ -63,3 +63,12 @@ def test_parse_wall_time_is_strict_and_zone_free(spark):
         assert [r["t"] for r in got] == [r["want"] for r in got]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_text_formats(spark):
+    from lapsekit.functions import feature_label, format_currency, format_percentage
+
+    df = spark.createDataFrame([(1234.5, 0.3721, "days_since_last_purchase"), (-2.005, 1.0, "total_spend")], "x double, r double, f string")
+    got = df.select(format_currency(F.col("x")), format_percentage(F.col("r")), feature_label(F.col("f"))).collect()
+    assert tuple(got[0]) == ("$1,234.50", "37.2%", "Days Since Last Purchase")
+    assert got[1][0].startswith("-$2.0") and got[1][1] == "100.0%" and got[1][2] == "Total Spend"
