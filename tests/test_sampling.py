@@ -38,3 +38,13 @@ def test_hot_row_share_is_roughly_proportional(spark):
     got = Counter(tuple(r) for r in sample_rows(df, 400, seed=1).collect())
     hot = got[(999, "hot")]
     assert 100 < hot < 200
+
+
+def test_large_samples_use_the_key_cut_off(spark, monkeypatch):
+    from lapsekit.operators import cleaning
+
+    df = _table(spark, 6)
+    small = Counter(tuple(r) for r in sample_rows(df, 300, seed=3).collect())
+    monkeypatch.setattr(cleaning, "TOP_K_LIMIT", 10)
+    large = Counter(tuple(r) for r in sample_rows(df, 300, seed=3).collect())
+    assert small == large and sum(large.values()) == 300
