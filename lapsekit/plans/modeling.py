@@ -224,3 +224,38 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         "customer_id", F.col("churn_probability").alias("reloaded_probability")
     )
     return before.join(after, "customer_id").select("customer_id", "model_name", "churn_probability", "reloaded_probability")
+
+
+SHAP_ROWS_PER_TASK = 2_000
+
+
+def tree_shapley_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact TreeSHAP attributions of the champion tree model for every customer.
+
+    The champion is used when it is a forest or boosted model, otherwise the
+    best-scoring tree family of the leaderboard. Forest values explain the
+    churn probability, boosted values the margin; each customer's values plus
+    the base value equal the model output. Customers are spread over tasks
+    in batches of a bounded size, so the work grows with the customer count.
+    """
+    from lapsekit.reports import shapley
+
+    run = trained_run(spark, folder)
+    board = run.leaderboard()
+    champion = run.champion()
+    if champion not in shapley.TREE_FAMILIES:
+        champion = (
+            board.where(F.col("model_name").isin(*shapley.TREE_FAMILIES))
+            .orderBy(F.desc("selection_score"), "model_name")
+            .select("model_name")
+            .first()[0]
+        )
+    features, stats = run.scaler()
+    run.model(champion)
+    matrix = fx.feature_matrix(clean_purchases(spark, folder))
+    scaled = scaling.apply_scaler(matrix, stats, features).select("customer_id", *features)
+    rows = scaled.count()
+    parts = max(spark.sparkContext.defaultParallelism, -(-rows // SHAP_ROWS_PER_TASK))
+    scaled = scaled.repartition(parts, "customer_id")
+    out = shapley.explain(spark, scaled, f"{run.path}/models/{champion}/model", champion == "random_forest", features)
+    return out.withColumn("model_name", F.lit(champion))

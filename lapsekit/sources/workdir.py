@@ -17,16 +17,17 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Taken from ``SparkContext.getCheckpointDir`` or ``spark.checkpoint.dir``.
-    When neither is set and Spark runs in local mode (one machine, as in
-    tests), a fresh folder under the system temporary directory is used; on
-    a cluster a missing setting is an error, since a machine-local folder
-    would not be visible to the executors.
+    ``spark.checkpoint.dir`` names the cluster's shared folder; stores that
+    later sessions reuse (trained models, run outputs) live under it. Spark
+    itself checkpoints into a per-application subfolder of it, set on the
+    context. When neither is set and Spark runs in local mode (one machine,
+    as in tests), a fresh folder under the system temporary directory is
+    used; on a cluster a missing setting is an error, since a machine-local
+    folder would not be visible to the executors.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
         if configured:
             sc.setCheckpointDir(configured)
         elif sc.master.startswith("local"):
@@ -35,8 +36,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "no shared checkpoint folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir"
             )
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
+    return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
