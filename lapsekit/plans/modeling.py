@@ -259,3 +259,31 @@ def tree_shapley_values(spark: SparkSession, folder: str) -> DataFrame:
     scaled = scaled.repartition(parts, "customer_id")
     out = shapley.explain(spark, scaled, f"{run.path}/models/{champion}/model", champion == "random_forest", features)
     return out.withColumn("model_name", F.lit(champion))
+
+
+def kernel_shapley_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Kernel SHAP of the champion's churn probability for every customer.
+
+    The background is an exact seeded sample of 50 scaled customers. The
+    champion's parameters are turned into a NumPy scorer (tree arrays,
+    coefficients, Fourier map), so each task scores its customers' coalition
+    rows locally; values plus the base value equal the champion's probability.
+    """
+    from lapsekit.operators.cleaning import sample_rows
+    from lapsekit.reports import kernel_shap
+
+    run = trained_run(spark, folder)
+    champion = run.champion()
+    features, stats = run.scaler()
+    family = run.model(champion)
+    if champion in ("random_forest", "gradient_boosting", "gradient_boosting_balanced"):
+        params = kernel_shap.tree_arrays(spark, f"{run.path}/models/{champion}/model", champion == "random_forest")
+    else:
+        params = kernel_shap.model_function(spark, family, features)
+    matrix = fx.feature_matrix(clean_purchases(spark, folder))
+    scaled = scaling.apply_scaler(matrix, stats, features).select("customer_id", *features)
+    background = sample_rows(scaled, kernel_shap.BACKGROUND_ROWS, seed=42).select(*features).toPandas().to_numpy(dtype=float)
+    rows = scaled.count()
+    parts = max(spark.sparkContext.defaultParallelism, -(-rows // SHAP_ROWS_PER_TASK))
+    out = kernel_shap.explain(spark, scaled.repartition(parts, "customer_id"), background, params, features)
+    return out.withColumn("model_name", F.lit(champion))

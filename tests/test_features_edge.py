@@ -13,6 +13,7 @@ SCHEMA = "customer_id string, transaction_date timestamp_ntz, amount double, pro
 
 
 def _rows():
+    # Made-up purchases for the test, with boundary dates and unusable rows.
     d = datetime
     return [
         ("A", d(2024, 12, 31), 100.0, "Lamp"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapsekit.models import metrics
 from lapsekit.reports import campaigns, insights, tiers
 
+# Made-up scored customers for the test.
 SCORED = [
     ("1", 0.0, 100.0, 0, 0),
     ("2", 0.4, 200.0, 0, 0),

@@ -8,6 +8,7 @@ from lapsekit.operators.cleaning import sample_rows
 
 
 def _table(spark, parts):
+    # Made-up rows for the test, one of them repeated 300 times.
     rows = [(i % 37, f"r{i % 37}") for i in range(500)] + [(999, "hot")] * 300
     return spark.createDataFrame(rows, "k long, v string").repartition(parts)
 

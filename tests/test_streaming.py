@@ -16,6 +16,7 @@ def test_stream_state_survives_restart(spark):
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = "customer_id string, transaction_date timestamp_ntz, amount double, product_name string"
+    # Made-up purchases and run events for the test.
     first = spark.createDataFrame([("a", datetime(2024, 1, 1), 10.0, "x"), ("b", datetime(2024, 1, 5), 5.0, "y")], schema)
     first.write.parquet(os.path.join(src, "batch=1"))
 
