@@ -50,7 +50,7 @@ def prepare(table: DataFrame, features: list[str] = FEATURES, seed: int = prep.S
 
 
 def _pool(n: int) -> ThreadPoolExecutor:
-    return ThreadPoolExecutor(max_workers=max(1, min(n, 5)))
+    return ThreadPoolExecutor(max_workers=max(1, min(n, 12)))
 
 
 def fit_all(prepared: Prepared, settings: FamilySettings = FamilySettings(), families=FAMILIES) -> dict[str, FittedFamily]:
