@@ -55,3 +55,23 @@ def status_columns() -> list[Column]:
 def run_status(events: DataFrame) -> DataFrame:
     """One row per upload with its current status and number of load attempts."""
     return events.groupBy("upload_id").agg(*status_aggregates()).select(*status_columns())
+
+
+def merge_states(*states: DataFrame) -> DataFrame:
+    """Combines stored and new per-upload states; idempotent and order-free.
+
+    A state row holds the greatest event so far (``_latest``) and the set of
+    load-attempt times (``_loads``); merging takes the greater event and the
+    union of the sets, so applying the same events twice changes nothing.
+    """
+    union = states[0]
+    for other in states[1:]:
+        union = union.unionByName(other)
+    return union.groupBy("upload_id").agg(
+        F.max("_latest").alias("_latest"),
+        F.array_distinct(F.flatten(F.collect_list("_loads"))).alias("_loads"),
+    )
+
+
+def event_states(events: DataFrame) -> DataFrame:
+    return events.groupBy("upload_id").agg(*status_aggregates())

@@ -4,18 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import hashlib
+import uuid
+
 from lapsekit.operators import runs
 from lapsekit.sources.tables import read_table
-from lapsekit.sources.workdir import job_folder
+from lapsekit.sources.workdir import checkpoint_root
 
 
-def run_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current status per upload, upserted into a stored status table.
+def _latest_version(spark: SparkSession, store: str) -> str | None:
+    try:
+        rows = spark.read.json(f"{store}/_commits").orderBy("n", ascending=False).limit(1).collect()
+    except Exception:
+        return None
+    return rows[0]["path"] if rows else None
+
+
+def upsert_status(spark: SparkSession, events: DataFrame, store: str) -> DataFrame:
+    """Merges ``events`` into the status store at ``store`` and returns the statuses.
 
-    The merge of stored and new events is a maximum per upload, so applying
-    the same events again leaves the table unchanged.
+    The store keeps per-upload merge state in versioned folders; a version
+    becomes current only when its commit record is written, so a stopped job
+    leaves the previous version intact and the next run merges again from
+    it. Merging is idempotent, so re-applied events change nothing.
     """
-    status = runs.run_status(read_table(spark, folder, "run_events"))
-    path = job_folder(spark, "run_status")
-    status.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    current = _latest_version(spark, store)
+    fresh = runs.event_states(events)
+    merged = runs.merge_states(spark.read.parquet(current), fresh) if current else fresh
+    version = f"{store}/v-{uuid.uuid4().hex}"
+    merged.write.mode("overwrite").parquet(version)
+    try:
+        n = spark.read.json(f"{store}/_commits").count()
+    except Exception:
+        n = 0
+    spark.createDataFrame([(n + 1, version)], "n long, path string").coalesce(1).write.mode("append").json(f"{store}/_commits")
+    return spark.read.parquet(version).select(*runs.status_columns())
+
+
+def run_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Current status per upload, upserted by upload id into a stored status table."""
+    key = hashlib.sha1(folder.encode()).hexdigest()[:16]
+    store = f"{checkpoint_root(spark)}/lapsekit/run_status/{key}"
+    return upsert_status(spark, read_table(spark, folder, "run_events"), store)

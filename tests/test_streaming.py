@@ -57,3 +57,22 @@ def test_run_status_ignores_order_and_duplicates(spark):
     assert a == b
     assert a[1][1] == "completed" and a[1][6] == 2
     assert a[2][1] == "uploaded" and a[2][6] == 0
+
+
+def test_status_upsert_is_idempotent_and_incremental(spark, tmp_path):
+    from lapsekit.plans.runs import upsert_status
+
+    schema = "upload_id long, event_time timestamp_ntz, status string, progress int, current_step string, error string, received_at timestamp_ntz"
+    # Made-up run events for the test.
+    early = spark.createDataFrame(
+        [(1, datetime(2025, 1, 1, 10), "running", 0, "loading_data", None, datetime(2025, 1, 1, 10))], schema
+    )
+    late = spark.createDataFrame(
+        [(1, datetime(2025, 1, 1, 12), "completed", 100, "completed", None, datetime(2025, 1, 1, 12))], schema
+    )
+    store = f"file://{tmp_path}/status"
+    upsert_status(spark, early, store)
+    once = [tuple(r) for r in upsert_status(spark, late, store).collect()]
+    twice = [tuple(r) for r in upsert_status(spark, late.unionByName(early), store).collect()]
+    assert once == twice
+    assert once[0][1] == "completed" and once[0][6] == 1
