@@ -16,6 +16,15 @@ from lapsekit.sources.workdir import job_folder
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: Bytes of plain text: ASCII letters in lower case and digits stay, other ASCII characters part words.
+PLAIN = bytes(32 if b < 128 and not chr(b).isalnum() else ord(chr(b).lower()) if b < 128 else b for b in range(256))
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """Words of UTF-8 text without ASCII punctuation, with A-Z lower-cased."""
+    return text.translate(PLAIN).split()
+
+
 def words(text: bytes) -> list[bytes]:
     """Words of UTF-8 text: runs free of ASCII white space, with A-Z lower-cased."""
     return text.lower().split()

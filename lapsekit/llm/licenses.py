@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm.common import pieces, texts
+from lapsekit.llm.common import pieces, plain_words, texts
 from lapsekit.sources.tables import read_table
 
 MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -53,11 +53,6 @@ TEMPLATES = (
     ("MPL-2.0", MPL_HEADER),
 )
 
-#: ASCII letters in lower case and digits stay, other ASCII characters part words, bytes of other letters stay.
-LETTERS = bytes(
-    ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else 32 if b < 128 else b for b in range(256)
-)
-
 MATCH_SCHEMA = pa.schema(
     [("doc_id", pa.int64()), ("license", pa.string()), ("dice", pa.float64()), ("start_line", pa.int64()), ("end_line", pa.int64())]
 )
@@ -65,7 +60,7 @@ MATCH_SCHEMA = pa.schema(
 
 def normalised(text: bytes) -> list[bytes]:
     """Words of a notice without case, punctuation and spelling variants."""
-    return [b"licen" + w[5:].replace(b"c", b"s") if w.startswith((b"licenc", b"licens")) else w for w in text.translate(LETTERS).split()]
+    return [b"licen" + w[5:].replace(b"c", b"s") if w.startswith((b"licenc", b"licens")) else w for w in plain_words(text)]
 
 
 def bigrams(words: list[bytes]) -> Counter:
