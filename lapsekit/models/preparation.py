@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ SEED = 42
 TEST_SHARE = 0.2
 FOLDS = 5
 SMOTE_NEIGHBOURS = 5
-# Largest minority matrix, in bytes, that exact neighbour search may broadcast.
-SMOTE_BROADCAST_LIMIT = 512 * 1024 * 1024
+# Labelled rows that models are fitted on at most; all customers are scored.
+FIT_ROWS = 200_000
 
 
 def _uniform(*cols: Column) -> Column:
@@ -63,6 +64,14 @@ def stratified_split(table: DataFrame, test_share: float = TEST_SHARE, seed: int
     return ranked.withColumn("split", F.when(F.col("_rank") < limit, "test").otherwise("train")).drop("_rank")
 
 
+def fit_sample(rows: DataFrame, limit: int = FIT_ROWS, seed: int = SEED) -> DataFrame:
+    """``rows``, or a seeded sample of about ``limit`` rows that keeps the share of each class."""
+    counts = {r[LABEL]: r["n"] for r in rows.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
+    share = min(1.0, limit / max(sum(counts.values()), 1))
+    quota = F.coalesce(*(F.when(F.col(LABEL) == label, F.lit(math.ceil(n * share))) for label, n in counts.items()), F.lit(0))
+    return hash_ranks(rows, F.col("customer_id"), seed + 1, [LABEL]).where(F.col("_rank") < quota).drop("_rank")
+
+
 def class_weights(rows: DataFrame) -> DataFrame:
     """``is_churned, rows, weight``: weight = N / (2 x rows of the class)."""
     counts = rows.groupBy(LABEL).agg(F.count(F.lit(1)).alias("rows"))
@@ -82,19 +91,19 @@ def assign_folds(rows: DataFrame, key: Column, folds: int = FOLDS, seed: int = S
     return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(folds)).cast("int")).drop("_rank")
 
 
-def _neighbours_udf(minority: pd.DataFrame, k: int):
+def _neighbours_udf(minority: Broadcast, k: int):
     """A ``mapInPandas`` function giving each row its ``k`` nearest minority rows.
 
     Distances are computed in chunks of rows against the whole (broadcast)
     minority matrix, so memory stays near 2^24 distances per chunk. Ties in
     distance go to the smaller row index; a row is never its own neighbour.
     """
-    matrix = np.vstack(minority["features"].to_numpy()).astype(float)
-    ids = minority["_idx"].to_numpy().astype(np.int64)
-    norms = (matrix**2).sum(axis=1)
-    chunk = max(1, (1 << 24) // max(1, len(ids)))
 
     def nearest(batches):
+        matrix = np.vstack(minority.value["features"].to_numpy()).astype(float)
+        ids = minority.value["_idx"].to_numpy().astype(np.int64)
+        norms = (matrix**2).sum(axis=1)
+        chunk = max(1, (1 << 24) // max(1, len(ids)))
         for pdf in batches:
             own_all = pdf["_idx"].to_numpy().astype(np.int64)
             x_all = np.vstack(pdf["features"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, matrix.shape[1]))
@@ -105,7 +114,8 @@ def _neighbours_udf(minority: pd.DataFrame, k: int):
                 d = (x**2).sum(axis=1)[:, None] + norms[None, :] - 2.0 * x @ matrix.T
                 d[np.arange(len(own)), np.searchsorted(ids, own)] = np.inf
                 for row, dist in zip(own, d):
-                    order = np.lexsort((ids, dist))[:k]
+                    near = np.flatnonzero(dist <= np.partition(dist, k - 1)[k - 1])
+                    order = near[np.lexsort((ids[near], dist[near]))[:k]]
                     out_ids.append(int(row))
                     out_nbrs.append(ids[order].tolist())
             yield pd.DataFrame({"_idx": pd.Series(out_ids, dtype="int64"), "_nbrs": pd.Series(out_nbrs, dtype=object)})
@@ -119,13 +129,14 @@ def smote(train: DataFrame, features: str = "features", seed: int = SEED, k: int
     Applies when the positive share is below 0.3 or above 0.7 and the
     minority has at least 6 rows. Each synthetic row is ``x + u (y - x)``
     with ``x`` a minority row, ``y`` one of its ``min(k, m - 1)`` nearest
-    minority rows and ``u`` in [0, 1]. Neighbours are exact: the minority
-    matrix is broadcast to a Pandas UDF after a size check, and each task
-    searches its own batch of rows against it. Input: ``customer_id``,
-    ``is_churned``, ``features`` (array<double>); output adds ``synthetic``.
+    minority rows and ``u`` in [0, 1]. Neighbours are exact: each task searches
+    its own batch of rows against the whole minority, which ``fit_sample``
+    bounds. Input: ``customer_id``, ``is_churned``, ``features``
+    (array<double>); output adds ``synthetic`` and ``row_key``, which no two
+    customers or synthetic rows share.
     """
     counts = {int(r[LABEL]): int(r["n"]) for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
-    base = train.select("customer_id", LABEL, F.lit(False).alias("synthetic"), features)
+    base = train.select("customer_id", LABEL, F.lit(False).alias("synthetic"), features, F.col("customer_id").alias("row_key"))
     if len(counts) < 2:
         return base
     n = sum(counts.values())
@@ -134,9 +145,6 @@ def smote(train: DataFrame, features: str = "features", seed: int = SEED, k: int
     m, majority = counts[minority_label], counts[1 - minority_label]
     if not ((share < 0.3 or share > 0.7) and m >= 6):
         return base
-    width = len(train.select(features).first()[0])
-    if m * width * 8 > SMOTE_BROADCAST_LIMIT:
-        raise ValueError(f"minority class of {m} rows exceeds the exact neighbour search limit")
     kk = min(k, m - 1)
     spark = train.sparkSession
     minority = hash_ranks(train.where(F.col(LABEL) == minority_label), F.col("customer_id"), seed).withColumnRenamed(
@@ -144,7 +152,7 @@ def smote(train: DataFrame, features: str = "features", seed: int = SEED, k: int
     ).select("_idx", features)
     local = minority.toPandas().sort_values("_idx").reset_index(drop=True)
     shared = spark.sparkContext.broadcast(local)
-    nearest = _neighbours_udf(shared.value, kk)
+    nearest = _neighbours_udf(shared, kk)
     nbrs = minority.mapInPandas(nearest, "_idx long, _nbrs array<long>")
     draws = spark.range(majority - m).select(
         F.col("id").alias("_s"),
@@ -162,5 +170,6 @@ def smote(train: DataFrame, features: str = "features", seed: int = SEED, k: int
         F.lit(minority_label).cast("int").alias(LABEL),
         F.lit(True).alias("synthetic"),
         F.zip_with("_xf", "_yf", lambda a, b: a + F.col("_u") * (b - a)).alias(features),
+        F.format_string("synthetic-%d", "_s").alias("row_key"),
     )
     return base.unionByName(synthetic)

@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from lapsekit.models import metrics, preparation as prep, scaling
 from lapsekit.models.training import FAMILIES, LABEL, FamilySettings, FittedFamily, fit_family
 from lapsekit.operators.features import FEATURES
+from lapsekit.sources.workdir import written
+
+
+#: Rows of one partition while models are fitted: every step of a fit costs time in each of them.
+ROWS_PER_PARTITION = 200_000
 
 
 @dataclass
@@ -43,7 +48,7 @@ def prepare(table: DataFrame, features: list[str] = FEATURES, seed: int = prep.S
     split = prep.stratified_split(table, seed=seed).cache()
     stats = scaling.scaler_values(scaling.fit_scaler(split.where("split = 'train'"), features), features)
     scaled = scaling.apply_scaler(split, stats, features).select("customer_id", LABEL, "split", _vector(features))
-    train = prep.smote(scaled.where("split = 'train'").drop("split"), seed=seed)
+    train = prep.smote(prep.fit_sample(scaled.where("split = 'train'").drop("split"), seed=seed), seed=seed)
     train = prep.with_class_weight(train).cache()
     test = scaled.where("split = 'test'").drop("split").cache()
     return Prepared(list(features), stats, split.select("customer_id", LABEL, "split"), train, test)
@@ -70,22 +75,18 @@ def cross_validate(
     """Mean and population deviation of positive-class F1 over stratified folds.
 
     Rows are the prepared (scaled, oversampled) train rows, so synthetic rows
-    reach validation folds and scores are optimistic. Synthetic rows are
-    keyed by their feature values for the seeded fold assignment.
+    reach validation folds and scores are optimistic.
     """
     rows = prepared.train.drop("weight")
-    key = F.coalesce(F.col("customer_id"), F.sha2(F.to_json(F.col("features")), 256))
-    folded = prep.assign_folds(rows, key, folds, seed).cache()
+    parts = -(-rows.count() // ROWS_PER_PARTITION) or 1
+    folded = prep.assign_folds(rows, F.col("row_key"), folds, seed).repartition(parts).cache()
 
     spark = prepared.train.sparkSession
 
     def one(family: str, k: int) -> float:
         done = f"{store}/{family}_{k}" if store else None
-        if done:
-            try:
-                return float(spark.read.parquet(done).first()["f1"])
-            except Exception:
-                pass
+        if done and written(spark, done):
+            return float(spark.read.parquet(done).first()["f1"])
         fit_rows = prep.with_class_weight(folded.where(F.col("fold") != k).drop("fold"))
         held = folded.where(F.col("fold") == k).drop("fold")
         model = fit_family(family, fit_rows, prepared.features, settings)

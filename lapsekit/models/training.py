@@ -165,7 +165,7 @@ def fit_family(name: str, train: DataFrame, features: list[str], settings: Famil
         fam.models["model"] = est.fit(data)
     elif name == "random_forest":
         est = RandomForestClassifier(
-            numTrees=s.forest_trees, maxDepth=s.forest_depth, minInstancesPerNode=max(1, s.forest_min_split // 2),
+            numTrees=s.forest_trees, maxDepth=s.forest_depth, minInstancesPerNode=-(-s.forest_min_split // 2),
             featureSubsetStrategy="sqrt", weightCol="weight", labelCol="label", seed=s.seed, maxBins=s.max_bins,
         )
         fam.models["model"] = est.fit(data)

@@ -29,9 +29,6 @@ class ColumnMapping:
 
 PURCHASES = ColumnMapping()
 
-# Largest sample drawn with a plain top-k; larger ones locate a key cut-off.
-TOP_K_LIMIT = 10_000
-
 
 def usable_rows(customer_id: Column, date: Column, amount: Column) -> Column:
     """Rows with a customer, a date and a finite, non-negative amount."""
@@ -107,12 +104,9 @@ def sample_rows(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     spacing = -F.log(F.lit(1.0) - uniform) / (F.col("_copies") - F.col("_j") + F.lit(1)).cast("double")
     order = Window.partitionBy("_row", *cols).orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)
     keyed = draws.withColumn("_key", F.sum(spacing).over(order))
-    if n > TOP_K_LIMIT:
-        # A top-k keeps n rows per task before one final merge; for large n
-        # the n-th smallest key is located with the bucketed ranks instead
-        # and the sample is the rows at or below it.
-        values, buckets = value_positions(keyed.select("_key"), "_key")
-        target = buckets.select("_n").distinct().select((F.least(F.col("_n"), F.lit(n)) - F.lit(1)).alias("_k"))
-        cut = locate_positions(values, buckets, target, "_key").select(F.max("_key")).scalar()
-        keyed = keyed.where(F.col("_key") <= cut)
+    # The n-th smallest key is located with the bucketed ranks, and the sample is the rows at or below it.
+    values, buckets = value_positions(keyed.select("_key"), "_key")
+    target = buckets.select("_n").distinct().select((F.least(F.col("_n"), F.lit(n)) - F.lit(1)).alias("_k"))
+    cut = locate_positions(values, buckets, target, "_key").select(F.max("_key")).scalar()
+    keyed = keyed.where(F.col("_key") <= cut)
     return keyed.orderBy("_key", "_row", *cols, "_j").limit(n).select(*cols)

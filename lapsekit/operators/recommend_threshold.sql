@@ -14,4 +14,4 @@ q AS (
            quantile_cont(gap, 0.95) AS p95, quantile_cont(gap, 0.8) AS p80
     FROM gaps WHERE gap IS NOT NULL
 )
-SELECT p50, p75, p90, p95, coalesce(least(greatest(floor(p80), 30), 180), 60)::INTEGER AS recommended_days FROM q
+SELECT p50, p75, p90, p95, (CASE WHEN p80 IS NULL THEN 60 ELSE least(greatest(floor(p80), 30), 180) END)::INTEGER AS recommended_days FROM q

@@ -1,11 +1,9 @@
-"""Synthetic purchases by customer behaviour profile, for scale tests.
-
-Sizes and the date range come from a real purchase table (its customers,
-rows and latest date), and products from the product catalog, so the
-generated table grows with the input. Every draw is a hash of the seed and
-a row or customer number, so output is identical for the same seed
-whatever the partitioning, and rows are produced in parallel by
-``spark.range``.
+"""Made-up purchases of customers with different habits, for scale tests.
+
+Each customer is a function of the seed and a customer number, and each
+purchase of the customer and a counter, so the same seed gives the same rows
+on any cluster and no row is shuffled to find its customer. Customers,
+purchases per customer and the last date are those of a real purchase table.
 """
 
 from __future__ import annotations
@@ -16,104 +14,70 @@ from pyspark.sql import functions as F
 from lapsekit.functions import padded_id
 from lapsekit.sources.tables import read_table
 
-# Behaviour profiles and their share of customers.
-PROFILES = (("loyal", 0.15), ("regular", 0.30), ("occasional", 0.25), ("churning", 0.15), ("new", 0.15))
-HISTORY_DAYS = 540
-NEW_DAYS = 120
-FIRST_PURCHASE_DAYS = 400
-FAVOURITE_CATEGORY_SHARE = 0.4
+#: Habit, share of customers, purchases compared with the average customer.
+HABITS = (("steady", 0.35, 1.5), ("seasonal", 0.2, 0.8), ("fading", 0.2, 0.9), ("rising", 0.1, 1.4), ("single", 0.15, 0.0))
+YEARS = 2
+#: Part of the year at which seasonal customers buy, and how long their season lasts.
+SEASON, SEASON_LENGTH = 0.88, 0.12
+
+
+def _draw(seed: int, purpose: str, *keys: str) -> Column:
+    """A uniform number above 0 and below 1."""
+    return (F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), *keys), F.lit(1 << 40)) + 0.5) / float(1 << 40)
 
 
-def _u(seed: int, *cols: Column) -> Column:
-    bits = F.xxhash64(F.lit(seed), *cols).bitwiseAND(F.lit((1 << 53) - 1))
-    return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
+def _by_habit(values: dict[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("profile") == name, value) for name, value in values.items()))
 
 
 def generate_transactions(
-    spark: SparkSession,
-    customers: int,
-    rows: int,
-    end: Column,
-    catalog: DataFrame,
-    seed: int = 42,
+    spark: SparkSession, customers: int, mean_purchases: float, end: Column, catalog: DataFrame, seed: int = 42
 ) -> DataFrame:
-    """``rows`` purchases of ``customers`` customers ending at ``end``."""
-    products = catalog.select("product_name", "category")
-    cats = products.select("category").distinct().withColumn(
-        "_c", F.row_number().over(Window.orderBy("category")) - 1
-    )
-    n_cats = cats.select(F.count(F.lit(1))).scalar()
-    in_cat = products.join(cats, "category").withColumn(
-        "_p", F.row_number().over(Window.partitionBy("category").orderBy("product_name")) - 1
-    )
-    per_cat = in_cat.groupBy("_c").agg(F.count(F.lit(1)).alias("_k"))
-
-    draw = _u(seed, F.col("id"), F.lit(1))
-    expr = F.lit(PROFILES[-1][0])
-    bound = 0.0
-    bounds = []
-    for name, share in PROFILES:
-        bound += share
-        bounds.append((name, bound))
-    for name, b in reversed(bounds[:-1]):
-        expr = F.when(draw < b, F.lit(name)).otherwise(expr)
-    people = spark.range(customers).select(
-        F.col("id").alias("_cust"),
-        expr.alias("profile"),
-        (F.lit(20.0) + _u(seed, F.col("id"), F.lit(2)) * 180.0).alias("_mean"),
-        F.floor(_u(seed, F.col("id"), F.lit(3)) * n_cats).cast("long").alias("_fav"),
-        F.floor(_u(seed, F.col("id"), F.lit(4)) * FIRST_PURCHASE_DAYS).cast("int").alias("_first"),
-    )
-    pick = _u(seed, F.col("id"), F.lit(5))
-    day_u = _u(seed, F.col("id"), F.lit(6))
-    tx = spark.range(rows).select(
-        F.col("id").alias("_row"),
-        F.floor(pick * customers).cast("long").alias("_cust"),
-        day_u.alias("_du"),
-        _u(seed, F.col("id"), F.lit(7)).alias("_z1"),
-        _u(seed, F.col("id"), F.lit(8)).alias("_z2"),
-        _u(seed, F.col("id"), F.lit(9)).alias("_cu"),
-        _u(seed, F.col("id"), F.lit(10)).alias("_pu"),
-        _u(seed, F.col("id"), F.lit(11)).alias("_late"),
-    ).join(people, "_cust")
-    uniform_day = F.floor(F.col("_du") * HISTORY_DAYS)
-    churning_day = F.floor(F.lit(HISTORY_DAYS) * (F.lit(1.0) - F.sqrt(F.lit(1.0) - F.col("_du"))))
-    new_day = F.lit(HISTORY_DAYS - NEW_DAYS) + F.floor(F.col("_du") * NEW_DAYS)
-    day = (
-        F.when(F.col("profile") == "churning", churning_day)
-        .when(F.col("profile") == "new", new_day)
-        .otherwise(uniform_day)
-    )
-    day = F.when(
-        (F.col("profile") != "new") & (day < F.col("_first")), F.col("_first") + F.floor(F.col("_late") * 30)
-    ).otherwise(day)
-    day = F.least(day, F.lit(HISTORY_DAYS - 1)).cast("int")
-    normal = F.sqrt(F.lit(-2.0) * F.log(F.col("_z1"))) * F.cos(F.lit(6.283185307179586) * F.col("_z2"))
-    amount = F.round(F.greatest(F.col("_mean") * (F.lit(1.0) + F.lit(0.3) * normal), F.lit(5.0)), 2)
-    category = F.when(F.col("_cu") < FAVOURITE_CATEGORY_SHARE, F.col("_fav")).otherwise(
-        F.pmod(F.col("_fav") + F.lit(1) + F.floor((F.col("_cu") - FAVOURITE_CATEGORY_SHARE) / (1 - FAVOURITE_CATEGORY_SHARE) * (n_cats - 1)), F.lit(n_cats))
+    """Purchases of ``customers`` customers over the ``YEARS`` before ``end``.
+
+    Fading customers buy ever less often and stop, rising ones buy ever more
+    often, seasonal ones buy in one part of the year and single ones once.
+    Every customer prefers a few neighbouring products of the catalog.
+    """
+    shares = [sum(h[1] for h in HABITS[: k + 1]) for k in range(len(HABITS))]
+    draw = _draw(seed, "habit", "customer")
+    people = spark.range(customers).withColumnRenamed("id", "customer").withColumn(
+        "profile", F.coalesce(*(F.when(draw < limit, F.lit(h[0])) for h, limit in zip(HABITS, shares)), F.lit(HABITS[-1][0]))
     )
-    rows_df = tx.select(
-        "_row", "_cust", "profile", amount.alias("amount"), day.alias("_day"), category.cast("long").alias("_c"), "_pu"
-    ).join(F.broadcast(per_cat), "_c")
-    rows_df = rows_df.withColumn("_p", F.floor(F.col("_pu") * F.col("_k")).cast("long")).join(
-        F.broadcast(in_cat.select("_c", "_p", "product_name", "category")), ["_c", "_p"]
+    rate = _by_habit({name: F.lit(rate * mean_purchases) for name, _, rate in HABITS})
+    bought = people.withColumn("purchases", (1 - F.log(_draw(seed, "purchases", "customer")) * rate).cast("int"))
+    bought = bought.select("*", F.explode(F.sequence(F.lit(1), "purchases")).alias("number"))
+
+    # Time runs from 0, the first day, to 1, the last one.
+    even = (F.col("number") - _draw(seed, "time", "customer", "number")) / F.col("purchases")
+    season = (F.floor(even * YEARS) + SEASON + (F.pmod(even * YEARS, F.lit(1.0)) - 0.5) * SEASON_LENGTH) / YEARS
+    time = _by_habit({"steady": even, "seasonal": season, "fading": 0.7 * even * even, "rising": F.sqrt(even), "single": even})
+
+    numbered = catalog.select(
+        "product_name", "category", "list_price", (F.row_number().over(Window.orderBy("product_name")) - 1).alias("product")
     )
-    start = F.date_sub(F.to_date(end), HISTORY_DAYS - 1)
-    return rows_df.select(
-        padded_id("TXN", F.col("_row"), 12).alias("transaction_id"),
-        padded_id("CUST", F.col("_cust"), 9).alias("customer_id"),
-        F.date_add(start, F.col("_day")).cast("timestamp_ntz").alias("transaction_date"),
-        "amount",
-        "product_name",
-        "category",
-        "profile",
+    products = max(catalog.count(), 1)
+    favourite = _draw(seed, "favourite", "customer") * products
+    near = F.pow(_draw(seed, "product", "customer", "number"), F.lit(3.0)) * products
+    pieces = F.ceil(_draw(seed, "pieces", "customer", "number") * 3)
+    return (
+        bought.withColumn("product", F.pmod(F.floor(favourite + near), F.lit(products)).cast("int"))
+        .join(numbered, "product")
+        .select(
+            F.concat_ws("-", padded_id("TXN", F.col("customer"), 12), F.col("number")).alias("transaction_id"),
+            padded_id("CUST", F.col("customer"), 9).alias("customer_id"),
+            F.date_sub(F.to_date(end), F.floor((1 - time) * 365 * YEARS).cast("int")).cast("timestamp_ntz").alias("transaction_date"),
+            F.round(F.col("list_price") * pieces, 2).alias("amount"),
+            "product_name",
+            "category",
+            "profile",
+        )
     )
 
 
 def generate_like(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """As many customers and rows as the folder's purchases, ending at its last date."""
+    """As many customers as the folder's purchases have, buying as often, up to the last date."""
     purchases = read_table(spark, folder, "purchases")
     sizes = purchases.agg(F.count_distinct("customer_id").alias("c"), F.count(F.lit(1)).alias("n")).first()
     end = purchases.select(F.max("transaction_date")).scalar()
-    return generate_transactions(spark, int(sizes["c"]), int(sizes["n"]), end, read_table(spark, folder, "product_catalog"), seed)
+    return generate_transactions(spark, sizes.c, sizes.n / max(sizes.c, 1), end, read_table(spark, folder, "product_catalog"), seed)

@@ -10,6 +10,7 @@ the same input reuse the stored models instead of fitting them again.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from lapsekit.operators import features as fx
 from lapsekit.operators.features import FEATURES
 from lapsekit.plans.customers import clean_purchases
 from lapsekit.sources.tables import read_table
-from lapsekit.sources.workdir import checkpoint_root
+from lapsekit.sources.workdir import checkpoint_root, written
 
 SETTINGS = FamilySettings()
 
@@ -58,9 +59,6 @@ def _fingerprint(spark: SparkSession, folder: str, threshold: int = 60) -> str:
     return hashlib.sha1(f"{folder}|{threshold}|{row['n']}|{row['m']}|{row['h']}|{SETTINGS}".encode()).hexdigest()[:16]
 
 
-ROWS_PER_PARTITION = 200_000
-
-
 class TrainedRun:
     """A training run stored piece by piece under the checkpoint folder.
 
@@ -72,21 +70,17 @@ class TrainedRun:
     lineage before the iterative fits.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, table: Callable[[], DataFrame]):
         self.spark, self.path, self._table = spark, path, table
 
     def _exists(self, sub: str) -> bool:
-        try:
-            self.spark.read.parquet(f"{self.path}/{sub}").limit(1).collect()
-            return True
-        except Exception:
-            return False
+        return written(self.spark, f"{self.path}/{sub}")
 
     def prepared(self) -> selection.Prepared:
         if not self._exists("prepared_done"):
-            prepared = selection.prepare(self._table)
+            prepared = selection.prepare(self._table())
             rows = prepared.train.count()
-            parts = max(1, -(-rows // ROWS_PER_PARTITION))
+            parts = max(1, -(-rows // selection.ROWS_PER_PARTITION))
             prepared.train.repartition(parts).write.mode("overwrite").parquet(f"{self.path}/train")
             prepared.test.repartition(max(1, parts // 4)).write.mode("overwrite").parquet(f"{self.path}/test")
             prepared.split.write.mode("overwrite").parquet(f"{self.path}/split")
@@ -144,7 +138,7 @@ class TrainedRun:
 def trained_run(spark: SparkSession, folder: str, threshold: int = 60) -> TrainedRun:
     """The stored training run for this input and threshold."""
     path = f"{checkpoint_root(spark)}/lapsekit/models/{_fingerprint(spark, folder, threshold)}"
-    return TrainedRun(spark, path, training_table(spark, folder, threshold))
+    return TrainedRun(spark, path, lambda: training_table(spark, folder, threshold))
 
 
 def _train_one(spark: SparkSession, folder: str, family: str) -> DataFrame:
@@ -207,13 +201,12 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Scores from the champion before saving and after reloading it.
 
-    The champion is fitted in memory, saved with its scaler, and read back
-    from storage; both versions score every customer.
+    The stored champion is saved once more and read back; both versions
+    score every customer.
     """
     run = trained_run(spark, folder)
     name = run.champion()
-    prepared = run.prepared()
-    live = fit_family(name, prepared.train, prepared.features, SETTINGS)
+    live = run.model(name)
     path = f"{run.path}/roundtrip/{name}"
     live.save(path)
     reloaded = FittedFamily.load(spark, path)

@@ -9,15 +9,16 @@ import uuid
 
 from lapsekit.operators import runs
 from lapsekit.sources.tables import read_table
-from lapsekit.sources.workdir import checkpoint_root
+from lapsekit.sources.workdir import checkpoint_root, exists
 
 
-def _latest_version(spark: SparkSession, store: str) -> str | None:
-    try:
-        rows = spark.read.json(f"{store}/_commits").orderBy("n", ascending=False).limit(1).collect()
-    except Exception:
-        return None
-    return rows[0]["path"] if rows else None
+def _latest_version(spark: SparkSession, store: str) -> tuple[int, str | None]:
+    """Number and path of the current version, or 0 and nothing for a new store."""
+    if not exists(spark, f"{store}/_commits"):
+        return 0, None
+    commits = spark.read.schema("n long, path string").json(f"{store}/_commits")
+    last = commits.orderBy("n", ascending=False).first()
+    return (last["n"], last["path"]) if last else (0, None)
 
 
 def upsert_status(spark: SparkSession, events: DataFrame, store: str) -> DataFrame:
@@ -28,15 +29,11 @@ def upsert_status(spark: SparkSession, events: DataFrame, store: str) -> DataFra
     leaves the previous version intact and the next run merges again from
     it. Merging is idempotent, so re-applied events change nothing.
     """
-    current = _latest_version(spark, store)
+    n, current = _latest_version(spark, store)
     fresh = runs.event_states(events)
     merged = runs.merge_states(spark.read.parquet(current), fresh) if current else fresh
     version = f"{store}/v-{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(version)
-    try:
-        n = spark.read.json(f"{store}/_commits").count()
-    except Exception:
-        n = 0
     spark.createDataFrame([(n + 1, version)], "n long, path string").coalesce(1).write.mode("append").json(f"{store}/_commits")
     return spark.read.parquet(version).select(*runs.status_columns())
 

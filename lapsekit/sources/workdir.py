@@ -2,8 +2,8 @@
 
 Jobs that cut lineage or persist results write under the cluster's shared
 checkpoint folder, read from the session: ``spark.checkpoint.dir`` or the
-folder set with ``SparkContext.setCheckpointDir``. Nothing is ever written to
-a machine-local temporary folder.
+folder set with ``SparkContext.setCheckpointDir``. Only in local mode, with
+neither set, a temporary folder of the machine is used.
 """
 
 from __future__ import annotations
@@ -42,3 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/lapsekit/{job}/{uuid.uuid4().hex}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that the path names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end."""
+    return exists(spark, f"{path}/_SUCCESS")

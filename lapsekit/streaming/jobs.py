@@ -10,13 +10,15 @@ and a restarted query resumes from its checkpoint.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.functions import days_between, exact_money
 from lapsekit.operators import runs
 from lapsekit.operators.cleaning import clean_transactions
-from lapsekit.sources.workdir import job_folder
+from lapsekit.sources.workdir import checkpoint_root
 
 
 def _replace_table(path: str):
@@ -39,15 +41,17 @@ def _run_to_end(stream: DataFrame, path: str, checkpoint: str) -> None:
         query.stop()
 
 
-def _file_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int) -> DataFrame:
-    """Files named ``name`` in ``folder`` as a stream, a bounded number per batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", name)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def _file_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
+    """The table ``name``, one file or a folder of files, as a stream with a bounded number of files per batch."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+    # The pattern fits this path only; without one, a stream takes folders alone.
+    return stream.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def _stream_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a job keeps its result and checkpoint for an input folder, so that a later call resumes."""
+    return f"{checkpoint_root(spark)}/lapsekit/{job}/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def rfm_state(purchases: DataFrame) -> DataFrame:
@@ -84,20 +88,16 @@ def rfm_from_state(state: DataFrame) -> DataFrame:
 
 def streaming_customer_features(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """RFM features maintained from the purchase files read as a stream."""
-    source = f"{folder.rstrip('/')}/purchases.parquet"
-    schema = spark.read.parquet(source).schema
-    stream = _file_stream(spark, folder, "purchases.parquet", schema, files_per_batch)
-    root = job_folder(spark, "streaming_customer_features")
+    stream = _file_stream(spark, folder, "purchases", files_per_batch)
+    root = _stream_folder(spark, "streaming_customer_features", folder)
     _run_to_end(rfm_state(stream), f"{root}/state_table", f"{root}/checkpoint")
     return rfm_from_state(spark.read.parquet(f"{root}/state_table"))
 
 
 def streaming_run_status(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Current run status per upload maintained from status events read as a stream."""
-    source = f"{folder.rstrip('/')}/run_events.parquet"
-    schema = spark.read.parquet(source).schema
-    stream = _file_stream(spark, folder, "run_events.parquet", schema, files_per_batch)
+    stream = _file_stream(spark, folder, "run_events", files_per_batch)
     state = stream.groupBy("upload_id").agg(*runs.status_aggregates())
-    root = job_folder(spark, "streaming_run_status")
+    root = _stream_folder(spark, "streaming_run_status", folder)
     _run_to_end(state, f"{root}/state_table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/state_table").select(*runs.status_columns())

@@ -41,11 +41,8 @@ def test_hot_row_share_is_roughly_proportional(spark):
     assert 100 < hot < 200
 
 
-def test_large_samples_use_the_key_cut_off(spark, monkeypatch):
-    from lapsekit.operators import cleaning
-
+def test_partitioning_does_not_change_the_sample(spark):
     df = _table(spark, 6)
-    small = Counter(tuple(r) for r in sample_rows(df, 300, seed=3).collect())
-    monkeypatch.setattr(cleaning, "TOP_K_LIMIT", 10)
-    large = Counter(tuple(r) for r in sample_rows(df, 300, seed=3).collect())
-    assert small == large and sum(large.values()) == 300
+    one = Counter(tuple(r) for r in sample_rows(df, 300, seed=3).collect())
+    other = Counter(tuple(r) for r in sample_rows(df.repartition(13), 300, seed=3).collect())
+    assert one == other and sum(one.values()) == 300
