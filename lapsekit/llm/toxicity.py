@@ -104,7 +104,8 @@ def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel
     """Fits the model on rows (key, text, toxic), of which it uses ``fit_rows`` at most.
 
     Rows without a label are left out. Without toxic or ordinary rows the
-    dictionaries are empty and every score is near the share of toxic rows.
+    dictionaries are empty and every score is near the share of toxic rows,
+    which counts as 0 without any labelled row.
     """
     chosen = (
         labelled.where("toxic is not null").select("key", F.xxhash64("key").alias("order")).distinct().orderBy("order").limit(fit_rows)
@@ -138,8 +139,10 @@ def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel
 
     known = _features(rows.where("not first").select("toxic", "text"), model, scored=False).toArrow()
     y = known.column("toxic").to_numpy().astype(float)
-    x = np.array(known.column("value").to_pylist()).reshape(len(y), -1)
-    model.weights = fit_logistic(x, y) if len(y) else np.zeros(len(model.features(b"")))
+    if len(y):
+        model.weights = fit_logistic(np.array(known.column("value").to_pylist()), y)
+    else:
+        model.weights = np.append(np.zeros(len(model.features(b"")) - 1), -30.0)
     return model
 
 
