@@ -48,7 +48,8 @@ def prepare(table: DataFrame, features: list[str] = FEATURES, seed: int = prep.S
     split = prep.stratified_split(table, seed=seed).cache()
     stats = scaling.scaler_values(scaling.fit_scaler(split.where("split = 'train'"), features), features)
     scaled = scaling.apply_scaler(split, stats, features).select("customer_id", LABEL, "split", _vector(features))
-    train = prep.smote(prep.fit_sample(scaled.where("split = 'train'").drop("split"), seed=seed), seed=seed)
+    fitted = prep.fit_sample(scaled.where("split = 'train'").drop("split"), seed=seed).cache()
+    train = prep.smote(fitted, seed=seed)
     train = prep.with_class_weight(train).cache()
     test = scaled.where("split = 'test'").drop("split").cache()
     return Prepared(list(features), stats, split.select("customer_id", LABEL, "split"), train, test)
