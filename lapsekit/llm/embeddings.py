@@ -26,6 +26,10 @@ TABLES, PART_BITS = 16, 12
 FIT_ROWS = 20_000
 #: Vectors of one bucket that a task compares with as many others.
 BLOCK = 2000
+#: Rows up to which a cell is compared together with others.
+SMALL_CELL = 64
+#: Table entries that a task gets at a time, on average.
+GROUP_ROWS = 8000
 
 
 def learn_rotations(sample: np.ndarray, bits: int, rounds: int = 30, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -67,26 +71,43 @@ def _coded(vectors: DataFrame, mean: np.ndarray, projection: np.ndarray) -> Data
     return vectors.mapInArrow(run, "class_id long, label string, copies long, embedding array<float>, parts array<short>")
 
 
-def _link_bucket(least: float, size: int):
-    """Function that links the vectors of one bucket, or of two blocks of it."""
+def close_pairs(unit: np.ndarray, cell: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions i < j of rows with equal ``cell``, which is sorted, and a cosine of at least ``least``."""
+    starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+    ends = np.append(starts[1:], len(cell))
+    large = ends - starts > SMALL_CELL
+    for start, end in zip(starts[large], ends[large]):
+        for k in range(start, end, 256):
+            i, j = np.nonzero(unit[k : min(k + 256, end)] @ unit[k:end].T >= least)
+            yield i[i < j] + k, j[i < j] + k
+    # Small cells are too many for a product each: their rows are paired with those that follow in the cell.
+    following = np.repeat(np.where(large, 0, ends), ends - starts) - np.arange(len(cell)) - 1
+    following = np.maximum(following, 0)
+    for k in range(0, len(cell), 1024):
+        n = following[k : k + 1024]
+        i = np.repeat(np.arange(k, k + len(n)), n)
+        j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(n) - n, n)
+        near = np.einsum("ij,ij->i", unit[i], unit[j]) >= least
+        yield i[near], j[near]
+
+
+def _link_cells(least: float, size: int):
+    """Function that links the vectors of each cell: a bucket, or two blocks of a large one."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+        table = table.sort_by("cell").combine_chunks()
         ids, copies = table.column("class_id").to_numpy(), table.column("copies").to_numpy()
         side, number = table.column("side").to_numpy(), table.column("table_no")[0].as_py()
+        two_blocks = table.column("low").to_numpy() != table.column("high").to_numpy()
         unit = unit_rows(table.column("embedding").chunk(0), size)
         parts = table.column("parts").chunk(0).flatten().to_numpy().reshape(-1, TABLES)
-        two_blocks = side.min() != side.max()
         links = np.zeros(len(ids), np.int64)
         root = np.arange(len(ids))
         pairs = []
-        for k in range(0, len(ids), 256):
-            i, j = np.nonzero(unit[k : k + 256] @ unit.T >= least)
-            i += k
-            kept = (i < j) & ((side[i] != side[j]) | (not two_blocks))
-            i, j = i[kept], j[kept]
-            # A pair counts in the first table where it meets.
-            first = ~(parts[i, :number] == parts[j, :number]).any(axis=1)
+        for i, j in close_pairs(unit, table.column("cell").to_numpy(), least):
+            # A pair of two blocks has a side in each, and counts in the first table where it meets.
+            first = (side[i] != side[j]) | ~two_blocks[i]
+            first &= ~(parts[i, :number] == parts[j, :number]).any(axis=1)
             i, j = i[first], j[first]
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
@@ -127,7 +148,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, fit_rows: in
         .agg(F.first("label").alias("label"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
         "vectors",
     )
-    size = classes.agg(F.max(F.size("embedding"))).first()[0]
+    size, n_classes = classes.agg(F.max(F.size("embedding")), F.count("*")).first()
     if size is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
     sample = classes.orderBy(F.xxhash64("class_id")).limit(fit_rows).select("embedding").toArrow()
@@ -142,9 +163,13 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, fit_rows: in
         entries.join(sizes.drop("n"), bucket)
         .withColumn("side", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("class_id", "copies", "embedding", "parts", *bucket, "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+        .select("class_id", "copies", "embedding", "parts", *bucket, "blocks", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+        .withColumn("cell", F.xxhash64("label", "part", "low", "high"))
+        # Buckets of one block share a group, as most are small; the cells of larger ones have a group each.
+        .withColumn("group_no", F.when(F.col("blocks") == 1, F.pmod("cell", F.lit(n_classes // GROUP_ROWS + 1))).otherwise(F.col("cell")))
+        .drop("label", "part", "blocks")
     )
-    found = stored(placed.groupBy(*bucket, "low", "high").applyInArrow(_link_bucket(least, size), "a long, b long, n long"), "vector-links")
+    found = stored(placed.groupBy("table_no", "group_no").applyInArrow(_link_cells(least, size), "a long, b long, n long"), "vector-links")
     counts = found.groupBy(F.col("a").alias("class_id")).agg(F.sum("n").alias("others"))
     roots = components(found.select("a", "b")).toDF("class_id", "root")
 
