@@ -26,7 +26,7 @@ roles AS (
 typed AS (
     SELECT l.upload_id, l.line_no,
            (CASE WHEN fields[r.customer_id_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.customer_id_pos] END) AS customer_id,
-           (CASE WHEN r.date_format = '%Y-%m-%dT%H:%M:%S' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), '%Y-%m-%dT%H:%M:%S') WHEN r.date_format = '%d.%m.%Y' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), '%d.%m.%Y') WHEN r.date_format = '%m/%d/%Y' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), '%m/%d/%Y') WHEN r.date_format = '%Y-%m-%d %H:%M:%S' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), '%Y-%m-%d %H:%M:%S') WHEN r.date_format = '%Y-%m-%d' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), '%Y-%m-%d') WHEN r.date_format = '%d/%m/%Y' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), '%d/%m/%Y') WHEN r.date_format = '%Y/%m/%d' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), '%Y/%m/%d') END) AS date,
+           (CASE WHEN r.date_format = '%Y-%m-%dT%H:%M:%S' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f']) WHEN r.date_format = '%d.%m.%Y' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), '%d.%m.%Y') WHEN r.date_format = '%m/%d/%Y' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), '%m/%d/%Y') WHEN r.date_format = '%Y-%m-%d %H:%M:%S' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f']) WHEN r.date_format = '%Y-%m-%d' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), '%Y-%m-%d') WHEN r.date_format = '%d/%m/%Y' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), '%d/%m/%Y') WHEN r.date_format = '%Y/%m/%d' THEN try_strptime((CASE WHEN fields[r.date_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.date_pos] END), '%Y/%m/%d') END) AS date,
            (CASE WHEN regexp_full_match(trim((CASE WHEN fields[r.amount_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.amount_pos] END)), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim((CASE WHEN fields[r.amount_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.amount_pos] END)) AS DOUBLE) END) AS amount,
            CASE WHEN r.product_pos IS NOT NULL THEN (CASE WHEN fields[r.product_pos] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') THEN NULL ELSE fields[r.product_pos] END) END AS product,
            r.file_name, r.product_pos IS NOT NULL AS has_product

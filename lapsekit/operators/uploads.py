@@ -86,8 +86,10 @@ def map_columns(uploads: DataFrame) -> DataFrame:
     return roles.select("upload_id", F.explode(pairs).alias("m")).select("upload_id", "m.role", "m.column_name", "m.position")
 
 
-def spark_patterns(spark: SparkSession, uploads: DataFrame) -> Column:
-    """A map column from each declared strftime format to Spark's pattern.
+def spark_patterns(spark: SparkSession, uploads: DataFrame, fractions: bool = False) -> Column:
+    """Spark's pattern for the declared strftime format of each upload.
+
+    With ``fractions``, seconds at the end of a format may carry a decimal fraction.
 
     There is one format per upload and few distinct ones, so the distinct
     formats are brought to the driver once and translated there.
@@ -99,6 +101,8 @@ def spark_patterns(spark: SparkSession, uploads: DataFrame) -> Column:
             pattern = strftime_to_spark(fmt)
         except ValueError:
             continue
+        if fractions and fmt.endswith("%S"):
+            pattern += "[.SSSSSSSSS]"
         pairs += [F.lit(fmt), F.lit(pattern)]
     if not pairs:
         return F.lit(None).cast("string")
@@ -219,7 +223,7 @@ def coerce_types(spark: SparkSession, uploads: DataFrame, lines: DataFrame) -> D
         F.col("customer_id_pos").isNotNull() & F.col("date_pos").isNotNull() & F.col("amount_pos").isNotNull()
     )
     meta = roles.select(
-        "upload_id", "file_name", *[f"{r}_pos" for r in ROLES], spark_patterns(spark, uploads).alias("_pattern")
+        "upload_id", "file_name", *[f"{r}_pos" for r in ROLES], spark_patterns(spark, uploads, fractions=True).alias("_pattern")
     )
     joined = lines.join(meta, "upload_id")
     return joined.select(
