@@ -103,19 +103,16 @@ def with_reference_date(tx: DataFrame, scope: Sequence[str] = (), as_of: Column
     return tx.join(latest, scope)
 
 
-def row_aggregates(tx: DataFrame, scope: Sequence[str] = (), as_of: Column | None = None) -> DataFrame:
-    """Order-free per-customer aggregates.
+def purchase_aggregates(tx: DataFrame, scope: Sequence[str] = (), as_of: Column | None = None) -> DataFrame:
+    """Order-free per-customer aggregates of dates and amounts.
 
     Output columns: keys, ``R``, ``n``, ``total_dec``, ``amount_std``,
     ``amount_min``, ``amount_max``, ``first``, ``last``, ``recent_n``,
     ``prior_n``, ``weekend_n``, ``recent_dec``, ``older_dec``,
-    ``favorite_month``, ``product_diversity``, ``favorite_product``.
+    ``favorite_month``.
 
-    Everything except the product columns is one hash aggregate of
-    fixed-width buffers (the modal month comes from twelve conditional
-    counts), combined map side. Product variety and the favourite product
-    come from a second, partially aggregated count per customer and product,
-    so a customer's distinct products are never gathered into one buffer.
+    It is one hash aggregate of fixed-width buffers (the modal month comes
+    from twelve conditional counts), combined map side.
     """
     keys = _keys(scope)
     dated = with_reference_date(tx, scope, as_of)
@@ -142,7 +139,18 @@ def row_aggregates(tx: DataFrame, scope: Sequence[str] = (), as_of: Column | Non
     )
     # Largest count first, then the smallest month number.
     best = F.greatest(*[F.struct(F.col(f"_m{m}").alias("c"), F.lit(-m).alias("neg")) for m in range(1, 13)])
-    main = main.withColumn("favorite_month", (-best["neg"]).cast("int")).drop(*[f"_m{m}" for m in range(1, 13)])
+    return main.withColumn("favorite_month", (-best["neg"]).cast("int")).drop(*[f"_m{m}" for m in range(1, 13)])
+
+
+def row_aggregates(tx: DataFrame, scope: Sequence[str] = (), as_of: Column | None = None) -> DataFrame:
+    """:func:`purchase_aggregates` with ``product_diversity`` and ``favorite_product``.
+
+    The product columns come from a second, partially aggregated count per
+    customer and product, so a customer's distinct products are never gathered
+    into one buffer.
+    """
+    keys = _keys(scope)
+    main = purchase_aggregates(tx, scope, as_of)
     products = (
         tx.where(F.col("product").isNotNull())
         .groupBy(*keys, "product")
@@ -175,16 +183,14 @@ def purchase_gaps(tx: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     within = Window.partitionBy(*keys, "_bucket").orderBy("date")
     rows = rows.withColumn("_prev", F.lag("date").over(within))
 
-    bounds = rows.groupBy(*keys, "_bucket").agg(F.max("date").alias("_bucket_last"))
+    bounds = rows.drop("_prev").groupBy(*keys, "_bucket").agg(F.max("date").alias("_bucket_last"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
     bounds = bounds.select(*keys, "_bucket", F.lag("_bucket_last").over(across).alias("_carry"))
 
-    firsts = rows.where(F.col("_prev").isNull()).join(bounds, [*keys, "_bucket"]).select(
-        *keys, "date", F.col("_carry").alias("previous_date")
-    )
-    others = rows.where(F.col("_prev").isNotNull()).select(*keys, "date", F.col("_prev").alias("previous_date"))
-    return firsts.unionByName(others).withColumn(
-        "gap_days", days_between(F.col("previous_date"), F.col("date"))
+    return (
+        rows.join(bounds, [*keys, "_bucket"])
+        .select(*keys, "date", F.coalesce("_prev", "_carry").alias("previous_date"))
+        .withColumn("gap_days", days_between(F.col("previous_date"), F.col("date")))
     )
 
 

@@ -39,7 +39,7 @@ def order_bucket(x: Column) -> Column:
 
 
 def value_positions(
-    df: DataFrame, value: str, scope: Sequence[str] = (), weight: str | None = None
+    df: DataFrame, value: str, scope: Sequence[str] = (), weight: str | None = None, count: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Distinct values with their count and the number of smaller values.
 
@@ -49,14 +49,15 @@ def value_positions(
     scope columns, ``_bucket``, ``_offset``, ``_bucket_rows`` and ``_n``.
     Null values are ignored. With ``weight``, ``values`` also has
     ``_weight`` (the weight summed over rows equal to the value) and
-    ``_below_weight`` (summed over smaller values), for prefix sums.
+    ``_below_weight`` (summed over smaller values), for prefix sums. ``count``
+    names a column that says for how many equal rows each row stands.
     """
     scope = list(scope)
     w = F.col(weight).cast("double") if weight else F.lit(0.0)
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*scope, value)
-        .agg(F.count(F.lit(1)).alias("_count"), F.sum(w).alias("_weight"))
+        .agg((F.sum(count) if count else F.count(F.lit(1))).alias("_count"), F.sum(w).alias("_weight"))
         .withColumn("_bucket", order_bucket(F.col(value).cast("double")))
     )
     in_bucket = Window.partitionBy(*scope, "_bucket").orderBy(value).rowsBetween(

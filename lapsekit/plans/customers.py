@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsekit.functions import days_between
-from lapsekit.operators import cleaning, features as fx
+from lapsekit.operators import churn_flow, cleaning, features as fx
 from lapsekit.sources.tables import read_table
-from lapsekit.sources.workdir import job_folder
+from lapsekit.sources.workdir import checkpoint_root, job_folder
 
 
 def clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,13 +23,13 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and monetary features per customer."""
-    agg = fx.row_aggregates(clean_purchases(spark, folder))
+    agg = fx.purchase_aggregates(clean_purchases(spark, folder))
     return agg.select("customer_id", *fx.rfm_columns(agg))
 
 
 def _with_gaps(spark: SparkSession, folder: str) -> DataFrame:
     tx = clean_purchases(spark, folder)
-    return fx.row_aggregates(tx).join(fx.gap_statistics(tx), "customer_id", "left")
+    return fx.purchase_aggregates(tx).join(fx.gap_statistics(tx), "customer_id", "left")
 
 
 def gap_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,25 +45,25 @@ def purchase_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases per month of each customer's active span."""
-    agg = fx.row_aggregates(clean_purchases(spark, folder))
+    agg = fx.purchase_aggregates(clean_purchases(spark, folder))
     return agg.select("customer_id", fx.velocity_column())
 
 
 def purchase_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases in the last 90 days against the 90 days before."""
-    agg = fx.row_aggregates(clean_purchases(spark, folder))
+    agg = fx.purchase_aggregates(clean_purchases(spark, folder))
     return agg.select("customer_id", *fx.trend_columns())
 
 
 def weekend_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each customer's purchases made on a weekend."""
-    agg = fx.row_aggregates(clean_purchases(spark, folder))
+    agg = fx.purchase_aggregates(clean_purchases(spark, folder))
     return agg.select("customer_id", fx.weekend_column())
 
 
 def favorite_month(spark: SparkSession, folder: str) -> DataFrame:
     """Month with the most purchases per customer, ties to the earliest."""
-    agg = fx.row_aggregates(clean_purchases(spark, folder))
+    agg = fx.purchase_aggregates(clean_purchases(spark, folder))
     return agg.select("customer_id", F.col("favorite_month").cast("int"))
 
 
@@ -75,14 +75,20 @@ def product_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def estimated_clv(spark: SparkSession, folder: str) -> DataFrame:
     """Two-year lifetime value from each customer's spend rate."""
-    agg = fx.row_aggregates(clean_purchases(spark, folder))
+    agg = fx.purchase_aggregates(clean_purchases(spark, folder))
     return agg.select("customer_id", fx.clv_column())
 
 
+def _customer_totals(spark: SparkSession, folder: str, *more: Column) -> DataFrame:
+    """Spend per customer, checkpointed: ranks and quartiles read it several times."""
+    checkpoint_root(spark)
+    agg = fx.purchase_aggregates(clean_purchases(spark, folder))
+    return agg.select("customer_id", "total_dec", *more).checkpoint()
+
+
 def spend_percentile(spark: SparkSession, folder: str) -> DataFrame:
     """Percentile of total spend among customers, ties averaged."""
-    agg = fx.row_aggregates(clean_purchases(spark, folder)).select("customer_id", "total_dec")
-    ranked = fx.spend_percentile(agg)
+    ranked = fx.spend_percentile(_customer_totals(spark, folder))
     return ranked.select(
         "customer_id", F.col("total_dec").cast("double").alias("total_spend"), "spend_percentile"
     )
@@ -90,8 +96,7 @@ def spend_percentile(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Spend quartile per customer: bronze, silver, gold or platinum."""
-    agg = fx.row_aggregates(clean_purchases(spark, folder)).select("customer_id", "total_dec")
-    tiers = fx.value_tiers(agg)
+    tiers = fx.value_tiers(_customer_totals(spark, folder))
     return tiers.select(
         "customer_id",
         F.col("total_dec").cast("double").alias("total_spend"),
@@ -102,7 +107,7 @@ def value_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Spend in the last 90 days against all earlier spend."""
-    agg = fx.row_aggregates(clean_purchases(spark, folder))
+    agg = fx.purchase_aggregates(clean_purchases(spark, folder))
     return agg.select("customer_id", *fx.spend_trend_columns())
 
 
@@ -142,7 +147,7 @@ def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def lapsed_high_value(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
     """The lapsed customers (churned at 60 days) with the highest lifetime value."""
     tx = clean_purchases(spark, folder)
-    agg = fx.row_aggregates(tx)
+    agg = fx.purchase_aggregates(tx)
     customers = agg.select(
         "customer_id",
         days_between(F.col("last"), F.col("R")).alias("days_since_last_purchase"),
@@ -156,16 +161,8 @@ def lapsed_high_value(spark: SparkSession, folder: str, limit: int = 100) -> Dat
 
 def churn_by_value_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Churn rate and mean lifetime value per spend tier."""
-    tx = clean_purchases(spark, folder)
-    agg = fx.row_aggregates(tx)
-    base = fx.value_tiers(
-        agg.select(
-            "customer_id",
-            "total_dec",
-            fx.clv_column(),
-            (days_between(F.col("last"), F.col("R")) > 60).cast("int").alias("is_churned"),
-        )
-    )
+    churned = (days_between(F.col("last"), F.col("R")) > 60).cast("int").alias("is_churned")
+    base = fx.value_tiers(_customer_totals(spark, folder, fx.clv_column(), churned))
     return base.groupBy("value_tier").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("is_churned").cast("long").alias("churned"),
@@ -177,8 +174,7 @@ def churn_by_value_tier(spark: SparkSession, folder: str) -> DataFrame:
 def category_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Churn rate by the catalog category of each customer's favourite product.
 
-    The catalog is a fixed-size dimension, so it is broadcast; names are
-    matched after trimming blanks and ignoring case.
+    Names are matched after trimming blanks and ignoring case.
     """
     tx = clean_purchases(spark, folder)
     agg = fx.row_aggregates(tx).select(
@@ -189,11 +185,14 @@ def category_churn(spark: SparkSession, folder: str) -> DataFrame:
     catalog = read_table(spark, folder, "product_catalog").select(
         F.lower(F.trim("product_name")).alias("_key"), "category"
     )
-    joined = agg.join(
-        F.broadcast(catalog), F.lower(F.trim(F.col("favorite_product"))) == F.col("_key"), "left"
-    )
+    joined = agg.join(catalog, F.lower(F.trim(F.col("favorite_product"))) == F.col("_key"), "left")
     return joined.groupBy("category").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("is_churned").cast("long").alias("churned"),
         (F.sum("is_churned") / F.count(F.lit(1))).alias("churn_rate"),
     )
+
+
+def monthly_churn_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers gained, churned (60 days) and won back per month."""
+    return churn_flow.monthly_churn_flow(clean_purchases(spark, folder))

@@ -48,7 +48,7 @@ def churn_rate_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_spend_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Sketched spend quartile edges over all customers."""
-    agg = fx.row_aggregates(clean_purchases(spark, folder))
+    agg = fx.purchase_aggregates(clean_purchases(spark, folder))
     totals = agg.select(F.col("total_dec").cast("double").alias("total_spend"))
     return profiling.approx_spend_quartiles(totals)
 

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from lapsekit.operators import features as fx
+from lapsekit.operators.churn_flow import monthly_churn_flow
 from lapsekit.operators.cleaning import clean_transactions
 
 SCHEMA = "customer_id string, transaction_date timestamp_ntz, amount double, product_name string"
@@ -100,3 +101,20 @@ def test_scoped_features_match_separate_runs(spark):
     two = {r["customer_id"]: r for r in per_scope.where("upload_id = 2").collect()}
     assert set(two) == {"A", "B"}
     assert two["B"]["days_since_last_purchase"] == 60
+
+
+def test_monthly_churn_flow_counts_exact_moments(spark):
+    d = datetime
+    # Made up for the test: A returns at the very moment of churning, B is never seen again, C lapses after the end.
+    rows = [
+        ("A", d(2024, 1, 1), 1.0, "Lamp"),
+        ("A", d(2024, 1, 1), 2.0, "Lamp"),
+        ("A", d(2024, 3, 2), 1.0, "Lamp"),
+        ("B", d(2024, 1, 31), 1.0, "Lamp"),
+        ("C", d(2024, 5, 1), 1.0, "Lamp"),
+        ("C", d(2024, 5, 31), 1.0, "Lamp"),
+    ]
+    got = monthly_churn_flow(clean_transactions(spark.createDataFrame(rows, SCHEMA))).orderBy("month").collect()
+    assert [tuple(r)[1:5] for r in got] == [(2, 0, 0, 2), (0, 0, 0, 2), (0, 1, 1, 2), (0, 1, 0, 1), (1, 1, 0, 1)]
+    assert [r.churn_rate for r in got] == [None, 0.0, 0.5, 0.5, 1.0]
+    assert monthly_churn_flow(clean_transactions(spark.createDataFrame([], SCHEMA))).count() == 0
