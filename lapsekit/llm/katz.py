@@ -14,15 +14,20 @@ need, and each token is scored by the recursion
 
 with Good-Turing discounts d. The weights make P(. | h) sum to one over the
 known words and one class of unknown words.
+
+N-grams are counted in several passes, each over a slice of the hash values, so
+that only a part of the requests lies on disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +36,12 @@ from lapsekit.llm.common import pair_hashes, pieces, stored, word_hashes
 from lapsekit.sources.tables import read_table
 
 #: Longest n-grams of the model.
-ORDER = 2
+ORDER = 3
 #: Counts above this one are trusted as they are.
 TRUSTED = 5
 BLOCK_BYTES = 8 << 20
+#: Passes in which n-grams are counted.
+SLICES = 4
 #: Hash of the token that ends each text, and of the history before the first word; no word holds a line break.
 END, START = word_hashes([b"\n", b"\r"])
 
@@ -44,6 +51,21 @@ ANSWERS = "block long, level int, part int, answer binary, seen array<long>"
 SCORES = "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+_compressor, _decompressor = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compressed rows of numbers: first bytes together, then second ones and so on, as these are much alike."""
+    return _compressor.compress(np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T))
+
+
+def unpack(data: bytes, dtype: type, columns: int = 1) -> np.ndarray:
+    """The rows that ``pack`` was given, flat if they have one column."""
+    planes = np.frombuffer(_decompressor.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize * columns, -1)
+    rows = np.ascontiguousarray(planes.T).view(dtype)
+    return rows[:, 0] if columns == 1 else rows
+
+
 def discounts(counts: np.ndarray) -> np.ndarray:
     """Share of itself that an n-gram seen 0, 1, 2... times keeps, from the numbers of n-grams seen 1, 2... times.
 
@@ -80,34 +102,54 @@ class Block:
 
     def __init__(self, row: dict, answers: pa.Table | None = None):
         self.row, self.lengths = row, np.array(row["lengths"])
-        tokens = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["tokens"], np.int32)]
+        self.words, self.tokens = unpack(row["words"], np.uint64), unpack(row["tokens"], np.int32)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.histories, self.grams = [None], [tokens]
+        self.grams = [self.words[self.tokens]]
         for _ in range(1, ORDER):
             history = np.roll(self.grams[-1], 1)
             history[self.starts] = START
-            self.histories.append(history)
-            self.grams.append(pair_hashes(history, tokens))
+            self.grams.append(pair_hashes(history, self.grams[0]))
+        self.found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.answers: dict[int, list[tuple[int, bytes]]] = {}
         for a in answers.select(["level", "part", "answer"]).to_pylist() if answers else []:
             self.answers.setdefault(a["level"], []).append((a["part"], a["answer"]))
 
-    def answer(self, level: int, dtype: type) -> np.ndarray:
+    def distinct(self, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted distinct n-grams of length ``level``, or histories of ``-level``-grams, and the place of each token's own."""
+        if level not in self.found:
+            if level == 1:
+                keys, place = np.unique(self.words, return_inverse=True)
+                place = place[self.tokens]
+            elif level > 1:
+                keys, place = np.unique(self.grams[level - 1], return_inverse=True)
+            else:
+                # A history is the shorter n-gram that ends one token earlier.
+                keys, place = self.distinct(-level - 1)
+                place = np.roll(place, 1)
+                place[self.starts] = len(keys)
+                keys = np.append(keys, START)
+                used = np.flatnonzero(np.bincount(place, minlength=len(keys)))
+                used = used[np.argsort(keys[used], kind="stable")]
+                rank = np.zeros(len(keys), np.int64)
+                rank[used] = np.arange(len(used))
+                keys, place = keys[used], rank[place]
+            self.found[level] = keys, place
+        return self.found[level]
+
+    def answer(self, level: int, dtype: type, columns: int = 1) -> np.ndarray:
         """What the sorted distinct keys of a level got, in their order."""
-        return np.frombuffer(b"".join(x for _, x in sorted(self.answers[level])), dtype)
+        return np.concatenate([unpack(x, dtype, columns) for _, x in sorted(self.answers[level])])
 
     def probabilities(self, order: int, counts: dict[int, Counts]) -> np.ndarray:
         """P(token | the ``order`` - 1 tokens before it) at each position."""
         known = counts.get(order, NOTHING)
-        _, place = np.unique(self.grams[order - 1], return_inverse=True)
-        seen = np.abs(self.answer(order, np.int64))[place]
+        seen = np.abs(self.answer(order, np.int64))[self.distinct(order)[1]]
         if order == 1:
             unknown = max(known.of_counts[0], 1) / (known.tokens + 1)
             r = np.arange(1, TRUSTED + 1)
             total = known.tokens - (known.of_counts[:TRUSTED] * r * (1 - known.kept[1 : TRUSTED + 1])).sum()
             return np.where(seen > 0, (1 - unknown) * known.discounted(seen) / max(total, 1e-9), unknown)
-        _, place = np.unique(self.histories[order - 1], return_inverse=True)
-        total, backoff = self.answer(-order, np.float64).reshape(-1, 2)[place].T
+        total, backoff = self.answer(-order, np.float64, 2)[self.distinct(-order)[1]].T
         return np.where(seen > 0, known.discounted(seen) / total, backoff * self.probabilities(order - 1, counts))
 
 
@@ -117,7 +159,7 @@ def _requests(level: int, block: int, keys: np.ndarray, amounts: np.ndarray, par
     edges = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
     for part, (a, b) in enumerate(zip(edges, edges[1:])):
         if b > a:
-            yield {"level": level, "part": part, "block": block, "keys": keys[a:b].tobytes(), "amounts": amounts[a:b].tobytes()}
+            yield {"level": level, "part": part, "block": block, "keys": pack(keys[a:b]), "amounts": pack(amounts[a:b])}
 
 
 def _arrow(schema: str) -> pa.Schema:
@@ -143,14 +185,17 @@ def _blocks(documents: DataFrame) -> DataFrame:
             inside[np.cumsum(lengths) - 1] = False
             tokens[inside] = coded.indices.to_numpy()
             row = {"block": first + number, "doc_ids": batch.column("doc_id").to_pylist(), "learn": batch.column("learn").to_pylist()}
-            row |= {"lengths": lengths.tolist(), "words": hashes.tobytes(), "tokens": tokens.tobytes()}
+            row |= {"lengths": lengths.tolist(), "words": pack(hashes), "tokens": pack(tokens)}
             yield pa.RecordBatch.from_pylist([row], _arrow(BLOCKS))
 
     return documents.mapInArrow(run, BLOCKS)
 
 
-def _count(blocks: DataFrame, parts: int) -> DataFrame:
-    """Answers each block with the counts of its n-grams; a negative one marks the block that speaks for the n-gram."""
+def _count(blocks: DataFrame, parts: int, number: int) -> DataFrame:
+    """Answers each block with the counts of its n-grams in one slice of the hash values.
+
+    A negative count marks the block that speaks for the n-gram.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,57 +203,62 @@ def _count(blocks: DataFrame, parts: int) -> DataFrame:
                 block = Block(row)
                 learn = np.repeat(np.array(row["learn"], float), block.lengths)
                 for level, grams in enumerate(block.grams, 1):
-                    keys, place = np.unique(grams, return_inverse=True)
-                    amounts = np.bincount(place, weights=learn).astype(np.int32)
+                    inside = grams // np.uint64((1 << 64) // SLICES) == number
+                    keys, place = np.unique(grams[inside], return_inverse=True)
+                    amounts = np.bincount(place, weights=learn[inside]).astype(np.int32)
                     yield pa.RecordBatch.from_pylist(list(_requests(level, row["block"], keys, amounts, parts)), _arrow(REQUESTS))
 
     def total(asked: pa.Table) -> pa.Table:
         rows = asked.to_pylist()
-        keys = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
-        amounts = np.frombuffer(b"".join(r["amounts"] for r in rows), np.int32)
+        held = [unpack(r["keys"], np.uint64) for r in rows]
+        keys, amounts = np.concatenate(held), np.concatenate([unpack(r["amounts"], np.int32) for r in rows])
         _, speaker, place = np.unique(keys, return_index=True, return_inverse=True)
         sums = np.bincount(place, weights=amounts).astype(np.int64)
         answer = sums[place]
         answer[speaker] *= -1
-        out, at = [], 0
-        for r in rows:
-            own = answer[at : at + len(r["keys"]) // 8]
-            at += len(own)
+        out = []
+        for r, own in zip(rows, np.split(answer, np.cumsum([len(x) for x in held])[:-1])):
             spoken = -own[own < 0]
             seen = [*np.bincount(np.minimum(spoken, TRUSTED + 2), minlength=TRUSTED + 3)[1:-1].tolist(), int(spoken.sum()), len(spoken)]
-            out.append({"block": r["block"], "level": r["level"], "part": r["part"], "answer": own.tobytes(), "seen": seen})
+            out.append({"block": r["block"], "level": r["level"], "part": r["part"], "answer": pack(own), "seen": seen})
         return pa.Table.from_pylist(out, _arrow(ANSWERS))
 
     return blocks.mapInArrow(ask, REQUESTS).groupBy("level", "part").applyInArrow(total, ANSWERS)
 
 
 def _backoff(blocks: DataFrame, answers: DataFrame, order: int, counts: dict[int, Counts], parts: int) -> DataFrame:
-    """Answers each block with (total, backoff weight) of the histories of its ``order``-grams."""
+    """Answers each block with (total, backoff weight) of the histories of its ``order``-grams.
+
+    Weights that the block doesn't need, as it has only seen n-grams with the history, are zero.
+    """
 
     def ask(rows: pa.Table, received: pa.Table) -> pa.Table:
         block = Block(rows.to_pylist()[0], received)
-        _, position = np.unique(block.grams[order - 1], return_index=True)
+        (grams, place), (keys, history) = block.distinct(order), block.distinct(-order)
+        position = np.zeros(len(grams), np.int64)
+        position[place] = np.arange(len(place))
         own = block.answer(order, np.int64)
+        wanted = np.bincount(history[position], weights=own == 0, minlength=len(keys)) > 0
         position, own = position[own < 0], -own[own < 0]
-        keys, place = np.unique(block.histories[order - 1], return_inverse=True)
         lower = block.probabilities(order - 1, counts)[position]
         columns = own, counts.get(order, NOTHING).discounted(own), lower
-        sums = np.stack([np.bincount(place[position], weights=x, minlength=len(keys)) for x in columns], axis=1)
+        sums = [np.bincount(history[position], weights=x, minlength=len(keys)) for x in columns]
+        sums = np.stack([*sums, wanted], axis=1, dtype=np.float64)
         return pa.Table.from_pylist(list(_requests(-order, block.row["block"], keys, sums, parts)), _arrow(REQUESTS))
 
     def weigh(asked: pa.Table) -> pa.Table:
         rows = asked.to_pylist()
-        keys = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
-        amounts = np.frombuffer(b"".join(r["amounts"] for r in rows), np.float64).reshape(-1, 3)
-        _, place = np.unique(keys, return_inverse=True)
-        count, kept, lower = (np.bincount(place, weights=x) for x in amounts.T)
+        held = [unpack(r["keys"], np.uint64) for r in rows]
+        amounts = np.concatenate([unpack(r["amounts"], np.float64, 4) for r in rows])
+        _, place = np.unique(np.concatenate(held), return_inverse=True)
+        count, kept, lower = (np.bincount(place, weights=x) for x in amounts.T[:3])
         # Where no count was discounted, half a count is still left for unseen words.
         total = np.maximum(count, kept + 0.5)
         weight = np.where(count > 0, (1 - kept / total) / np.maximum(1 - lower, 1e-12), 1.0)
-        answer = np.stack([total, weight], axis=1)[place]
-        ends = np.cumsum([len(r["keys"]) // 8 for r in rows])
+        answer = np.stack([total[place], weight[place] * amounts[:, 3]], axis=1)
+        ends = np.cumsum([len(x) for x in held])
         out = [
-            {"block": r["block"], "level": r["level"], "part": r["part"], "answer": own.tobytes(), "seen": None}
+            {"block": r["block"], "level": r["level"], "part": r["part"], "answer": pack(own), "seen": None}
             for r, own in zip(rows, np.split(answer, ends[:-1]))
         ]
         return pa.Table.from_pylist(out, _arrow(ANSWERS))
@@ -229,7 +279,9 @@ def score_texts(documents: DataFrame) -> DataFrame:
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     blocks = stored(_blocks(rows), "text-blocks")
-    answers = stored(_count(blocks, parts), "ngram-counts")
+    # Each pass has as many hash ranges as there are shuffle partitions.
+    parts *= SLICES
+    answers = reduce(DataFrame.unionAll, [stored(_count(blocks, parts, k), "ngram-counts") for k in range(SLICES)])
     sums = answers.groupBy("level").agg(*(F.sum(F.col("seen")[k]).alias(f"n{k}") for k in range(TRUSTED + 3))).collect()
     counts = {r.level: Counts(list(r)[1:]) for r in sums}
     for order in range(2, ORDER + 1):
@@ -237,8 +289,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     def score(rows: pa.Table, received: pa.Table) -> pa.Table:
         block, known = Block(rows.to_pylist()[0], received), counts.get(1, NOTHING)
-        _, place = np.unique(block.grams[0], return_inverse=True)
-        seen = np.abs(block.answer(1, np.int64))[place]
+        seen = np.abs(block.answer(1, np.int64))[block.distinct(1)[1]]
         base = np.log10((seen + 0.5) / (known.tokens + 0.5 * (known.distinct + 1)))
         by_text = lambda x: np.add.reduceat(x, block.starts)
         columns = [block.row["doc_ids"], block.row["learn"], block.lengths, by_text((seen > 0).astype(np.int64))]

@@ -14,33 +14,35 @@ ODD = [None, "", "  \n ", "ÉCOLE naïve 漢字 <|endoftext|>", "x" * 70_000, "w
 
 def _katz(rows, history, token):
     """P(token | history) straight from the formula; END closes each text."""
-    texts = [[*(t or "").lower().split(), "END"] for t in rows]
-    one, two = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(["START", *t], t))
-    kept = [katz.discounts(katz.np.array([sum(c == r for c in x.values()) for r in range(1, 7)], float)) for x in (one, two)]
-    cut = lambda k, c: c * kept[k][min(c, 6)]
-    unknown = max(sum(c == 1 for c in one.values()), 1) / (sum(one.values()) + 1)
-    lower = lambda w: (1 - unknown) * cut(0, one[w]) / sum(cut(0, c) for c in one.values()) if w in one else unknown
-    after = {w: c for (h, w), c in two.items() if h == history}
+    texts = [["START"] * 2 + [*(t or "").lower().split(), "END"] for t in rows]
+    n = len(history) + 1
+    seen = Counter(tuple(t[k - n + 1 : k + 1]) for t in texts for k in range(2, len(t)))
+    kept = katz.discounts(katz.np.array([sum(c == r for c in seen.values()) for r in range(1, 7)], float))
+    after = {g[-1]: c for g, c in seen.items() if g[:-1] == history}
+    cut = {w: c * kept[min(c, 6)] for w, c in after.items()}
+    if not history:
+        unknown = max(sum(c == 1 for c in after.values()), 1) / (sum(after.values()) + 1)
+        return (1 - unknown) * cut[token] / sum(cut.values()) if token in cut else unknown
     if not after:
-        return lower(token)
-    total = max(sum(after.values()), sum(cut(1, c) for c in after.values()) + 0.5)
+        return _katz(rows, history[1:], token)
+    total = max(sum(after.values()), sum(cut.values()) + 0.5)
     if token in after:
-        return cut(1, after[token]) / total
-    return (1 - sum(cut(1, c) for c in after.values()) / total) / (1 - sum(map(lower, after))) * lower(token)
+        return cut[token] / total
+    return (1 - sum(cut.values()) / total) / (1 - sum(_katz(rows, history[1:], w) for w in after)) * _katz(rows, history[1:], token)
 
 
 def test_katz_scores_follow_the_formula_and_sum_to_one(spark):
     learned = ["a b c a b", "a b d", "b c b c a", "d d a", "A b", None, "e"] * 2 + ["f g"]
-    others = ["a c z", "z z a b", "", "g"]
+    others = ["a c z", "z z a b", "", "g", "d b c a b d"]
     rows = [(k, t, k < len(learned), k) for k, t in enumerate(learned + others)]
     found = katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean, score long")).collect()
     assert len(found) == len(rows)
     for r in found:
-        tokens = [*(rows[r.doc_id][1] or "").lower().split(), "END"]
-        expected = sum(math.log10(_katz(learned, h, w)) for h, w in zip(["START", *tokens], tokens))
-        assert r.score == pytest.approx(expected) and r.n_tokens == len(tokens)
+        tokens = ["START", "START", *(rows[r.doc_id][1] or "").lower().split(), "END"]
+        expected = sum(math.log10(_katz(learned, tuple(tokens[k - 2 : k]), tokens[k])) for k in range(2, len(tokens)))
+        assert r.score == pytest.approx(expected) and r.n_tokens == len(tokens) - 2
     vocabulary = {w for t in learned for w in (t or "").lower().split()} | {"END", "unknown"}
-    for history in ("START", "a", "b", "g", "never seen"):
+    for history in (("START", "START"), ("START", "a"), ("a", "b"), ("b", "c"), ("f", "g"), ("g", "a"), ("a", "never seen")):
         assert sum(_katz(learned, history, w) for w in vocabulary) == pytest.approx(1)
 
 
