@@ -9,7 +9,8 @@ enough falls under ``miss``. The rest is confirmed on the full sets.
 A group of copies shares its bands, so pairs within one are never listed.
 First every class is compared with the most central class of each of its
 buckets. What these links leave apart is then compared inside the buckets, in
-blocks of bounded size, and only one link between two components is reported.
+pairs of blocks of bounded size, so that each pair meets once in a bucket, and
+only one link between two components is reported.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ HASHES = BANDS * ROWS
 BATCH = 26
 #: Probability at which a similar pair may be dropped by its signature.
 MISS = 1e-4
-#: Members of a bucket that one task compares with the rest.
+#: Members of a bucket that one task compares with as many others.
 BLOCK = 1000
 
 _random = np.random.default_rng(20240601)
@@ -131,19 +132,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def block_pairs(members: DataFrame) -> DataFrame:
+    """Deals the members of each bucket out to pairs of blocks, ``low`` and ``high``.
+
+    Takes ``n_home`` and ``n_outside``, the bucket's members inside and outside
+    its largest component, and ``outside``. Outside members have the first block
+    numbers and meet every block; the others meet only outside ones.
+    """
+    first, rest = (F.ceil(F.col(name) / BLOCK).cast("int") for name in ("n_outside", "n_home"))
+    own = F.when(F.col("outside"), F.pmod("set_id", first)).otherwise(first + F.pmod("set_id", rest)).cast("int")
+    last = F.when(F.col("outside"), first + rest).otherwise(first) - 1
+    return (
+        members.withColumn("side", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
+        .drop("other", "n_home", "n_outside")
+    )
+
+
 def _compare_blocks(percent: int):
-    """Function that links components within one block of a bucket."""
+    """Function that links components within one block of a bucket, or between two."""
     bounds = least_matches(percent / 100)
 
     def run(table: pa.Table) -> pa.Table:
         signatures = table.column("signature").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, HASHES)
         ids, component = table.column("set_id").to_numpy(), table.column("component").to_numpy().copy()
-        outside = table.column("outside").to_numpy(zero_copy_only=False)
+        side, low, high = table.column("side").to_numpy(), table.column("low")[0].as_py(), table.column("high")[0].as_py()
         sets = table.column("items").combine_chunks()
         band = table.column("band_no")[0].as_py()
         links = []
-        for k in np.flatnonzero(outside):
-            alive = np.flatnonzero((component != component[k]) & (~outside | (np.arange(len(ids)) > k)))
+        for k in np.flatnonzero(side == low):
+            alive = np.flatnonzero((component != component[k]) & (side == high) & ((low != high) | (np.arange(len(ids)) > k)))
             # A pair is compared in the first band that it shares.
             earlier = (signatures[alive, : band * ROWS] == signatures[k, : band * ROWS]).reshape(len(alive), band, ROWS)
             alive = alive[~earlier.all(axis=2).any(axis=1)] if band else alive
@@ -200,30 +219,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     # Buckets that still hold several components.
     found = components(links)
     labelled = shared.join(found.toDF("set_id", "root"), "set_id", "left").select(
-        "band", "band_no", "set_id", "n", F.coalesce("root", "set_id").alias("component")
+        "band", "band_no", "set_id", F.coalesce("root", "set_id").alias("component")
     )
     sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("size"))
     homes = (
         sizes.groupBy("band")
-        .agg(F.count("*").alias("parts"), F.max(F.struct("size", "component")).alias("home"))
+        .agg(F.sum("size").alias("n"), F.count("*").alias("parts"), F.max(F.struct("size", "component")).alias("home"))
         .where("parts > 1")
-        .select("band", F.col("home.component").alias("home"))
+        .select("band", F.col("home.component").alias("home"), F.col("home.size").alias("n_home"), (F.col("n") - F.col("home.size")).alias("n_outside"))
     )
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     mixed = stored(
-        labelled.join(homes, "band").withColumn("outside", F.col("component") != F.col("home")).select(
-            "band", "band_no", "set_id", "component", "outside",
-            F.explode(
-                F.when(F.col("outside"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod("set_id", blocks).cast("int")))
-            ).alias("block"),
-        ),
+        block_pairs(labelled.join(homes, "band").withColumn("outside", F.col("component") != F.col("home")).drop("home")),
         "mixed-buckets",
     )
     wanted = mixed.select("set_id").distinct().join(classes, "set_id")
     details = stored(_whole_sets(documents, shingle_words, wanted), "sets").join(signatures, "set_id")
     more = (
         mixed.join(details, "set_id")
-        .groupBy("band", "block")
+        .groupBy("band", "low", "high")
         .applyInArrow(_compare_blocks(percent), "a long, b long")
     )
     roots = components(links.union(more)).toDF("set_id", "root")

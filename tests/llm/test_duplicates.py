@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pytest
 
 from lapsekit.llm.components import components
 from lapsekit.llm.embeddings import near_duplicate_vectors
+from lapsekit.llm import minhash
 from lapsekit.llm.minhash import near_duplicates
 
 
@@ -28,7 +30,24 @@ def test_components_of_a_long_chain(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark):
+def test_block_pairs_are_small_and_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 10)
+    rows = [("x", k, k >= 30, 30, 60) for k in range(90)]
+    placed = minhash.block_pairs(spark.createDataFrame(rows, "band string, set_id long, outside boolean, n_home long, n_outside long"))
+    groups = {}
+    for r in placed.collect():
+        groups.setdefault((r.low, r.high), []).append((r.side, r.set_id))
+    assert max(map(len, groups.values())) <= 20
+    met = [
+        frozenset((a, b)) for (low, high), g in groups.items() for s, a in g for t, b in g if (s, t) == (low, high) and (low != high or a < b)
+    ]
+    assert len(met) == len(set(met))
+    assert set(met) == {frozenset((a, b)) for a in range(30, 90) for b in range(90) if a != b}
+
+
+@pytest.mark.parametrize("block", [1000, 2])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
     draw = random.Random(5)
     texts = []
     for _ in range(25):
