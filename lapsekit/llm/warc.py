@@ -4,11 +4,13 @@
 through Spark's text writer, so archives can lie on any file system that Spark
 reaches. ``read_archives`` checks every record. Where a check fails it looks
 for the next place at which a whole record starts (a gzip member or a plain
-version line), goes on from there, and reports the bytes between as a gap.
+version line), goes on from there, and reports the bytes between as a gap. Inside
+a gzip member it looks for the next version line, so one bad record costs no other.
 """
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -29,7 +31,9 @@ RECORDS_PER_FILE = 4000
 
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 WINDOW = 1 << 16
+CUT_OFF = "cut off"
 
 READ_SCHEMA = (
     "archive string, start long, end long, problem string, record_type string, record_id string, "
@@ -107,22 +111,70 @@ def write_archives(records: DataFrame, path: str) -> None:
     ).text(path)
 
 
-def _unzipped(data: memoryview, at: int) -> tuple[bytes, int]:
-    """The member at ``at`` and the position after it; raises ValueError if it is damaged."""
+def _unzipped(data: memoryview, at: int) -> tuple[bytes, int, str | None]:
+    """What can be unpacked of the member at ``at``, the position after it, and what is wrong with it."""
     unzip, out, pos = zlib.decompressobj(31), [], at
-    try:
-        while not unzip.eof:
-            if pos >= len(data):
-                raise ValueError("cut off")
+    while not unzip.eof:
+        if pos >= len(data):
+            return b"".join(out), pos, CUT_OFF
+        before = unzip.copy()
+        try:
             out.append(unzip.decompress(data[pos : pos + WINDOW]))
-            pos += WINDOW
-    except zlib.error as e:
-        raise ValueError("bad gzip member") from e
-    return b"".join(out), min(pos, len(data)) - len(unzip.unused_data)
+        except zlib.error:
+            # Byte by byte, the window gives all that comes before the damage.
+            try:
+                for k in range(pos, pos + WINDOW):
+                    out.append(before.decompress(data[k : k + 1]))
+            except zlib.error:
+                pass
+            return b"".join(out), pos, "bad gzip member"
+        pos += WINDOW
+    return b"".join(out), min(pos, len(data)) - len(unzip.unused_data), None
+
+
+def _packed_end(data: memoryview, at: int, size: int) -> int:
+    """Position up to which the member at ``at`` has to be read for its first ``size`` plain bytes."""
+    unzip, step, made = zlib.decompressobj(31), WINDOW, 0
+    while made < size:
+        before = unzip.copy() if step > 1 else None
+        try:
+            new = len(unzip.decompress(data[at : at + step]))
+        except zlib.error:
+            new = size
+        if step > 1 and made + new >= size:
+            unzip, step = before, 1
+            continue
+        made, at = made + new, at + step
+    return at
 
 
-def _parsed(data: bytes | memoryview, at: int) -> tuple[dict, int]:
-    """The plain record at ``at`` and the position after it; raises ValueError if a check fails."""
+def _member(data: memoryview, at: int) -> tuple[list[dict], int, str | None]:
+    """Records and inner gaps of the gzip member at ``at``, the position after them, and what is wrong with the rest.
+
+    Where the packed bytes are damaged, only records that match their digest count as whole.
+    """
+    plain, end, damage = _unzipped(data, at)
+    rows, inner, whole, problem = [], 0, 0, None
+    while inner < len(plain):
+        try:
+            record, inner = _parsed(plain, inner, proven=damage not in (None, CUT_OFF))
+        except ValueError as e:
+            problem = problem or str(e)
+            found = VERSION_LINE.search(plain, inner + 1)
+            inner = found.start() if found else len(plain)
+            continue
+        rows += [{"problem": problem}, record] if problem else [record]
+        whole, problem = inner, None
+    if damage:
+        return rows, _packed_end(data, at, whole), damage
+    return rows + [{"problem": problem}] * bool(problem), end, None
+
+
+def _parsed(data: bytes | memoryview, at: int, proven: bool = False) -> tuple[dict, int]:
+    """The plain record at ``at`` and the position after it; raises ValueError if a check fails.
+
+    ``proven`` records need a digest that can be checked.
+    """
     head_end, size = -1, 1 << 12
     while head_end < 0:
         window = bytes(data[at : at + size])
@@ -142,8 +194,12 @@ def _parsed(data: bytes | memoryview, at: int) -> tuple[dict, int]:
         raise ValueError("wrong length")
     block = bytes(data[start:end])
     algorithm, _, digest = head.get("warc-block-digest", "").partition(":")
-    if algorithm == "sha256" and hashlib.sha256(block).hexdigest() != digest:
-        raise ValueError("wrong digest")
+    if algorithm in ("sha1", "sha256"):
+        own_digest = hashlib.new(algorithm, block)
+        if digest.lower() not in (own_digest.hexdigest(), base64.b32encode(own_digest.digest()).decode().lower()):
+            raise ValueError("wrong digest")
+    elif proven:
+        raise ValueError("no digest")
     kind = head.get("warc-type")
     payload = block.partition(b"\r\n\r\n")[2] if head.get("content-type", "").startswith("application/http") else block
     own = lambda name: re.sub(r"^<(?:urn:record:)?(.*)>$", r"\1", head[name]) if name in head else None
@@ -162,30 +218,30 @@ def _parsed(data: bytes | memoryview, at: int) -> tuple[dict, int]:
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Records and gaps of one archive in order, each with its start and end."""
+    """Records and gaps of one archive in order, each with its start and end.
+
+    Those inside one gzip member have the start and end of what was read of it.
+    """
     view, at, gap, problem = memoryview(data), 0, None, None
     while at < len(data):
         try:
             if data[at : at + 2] == b"\x1f\x8b":
-                plain, end = _unzipped(view, at)
-                records, inner = [], 0
-                while inner < len(plain):
-                    record, inner = _parsed(plain, inner)
-                    records.append(record)
+                rows, end, damage = _member(view, at)
             else:
                 record, end = _parsed(view, at)
-                records = [record]
+                rows, damage = [record], None
         except ValueError as e:
-            if gap is None:
-                gap, problem = at, str(e)
-            found = RECORD_START.search(data, at + 1)
-            at = found.start() if found else len(data)
-            continue
-        if gap is not None:
+            rows, end, damage = [], at, str(e)
+        if gap is not None and (rows or not damage):
             yield {"start": gap, "end": at, "problem": problem}
             gap = None
-        for record in records:
-            yield record | {"start": at, "end": end}
+        for row in rows:
+            yield row | {"start": at, "end": end}
+        if damage:
+            if gap is None:
+                gap, problem = end, damage
+            found = RECORD_START.search(data, max(end, at + 1))
+            end = found.start() if found else len(data)
         at = end
     if gap is not None:
         yield {"start": gap, "end": len(data), "problem": problem}

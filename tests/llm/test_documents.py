@@ -1,5 +1,9 @@
 """Benchmark items, licences, urls, chats and archives on small made-up tables."""
 
+import gzip
+import hashlib
+import random
+
 from pyspark.sql import functions as F
 
 from lapsekit.llm import chat, decontaminate, licenses, url_rules, warc
@@ -79,3 +83,25 @@ def test_archives_survive_damage(spark, tmp_path):
     lost = [x for x in left if x.get("problem")]
     assert lost and [x["record_id"] for x in left if not x.get("problem")] == [x["record_id"] for x in whole[1:]]
     assert lost[0]["start"] == hit["start"] and lost[-1]["end"] == hit["end"]
+
+
+def test_one_bad_record_costs_no_other_of_its_member():
+    draw = random.Random(1)
+    payloads = [draw.randbytes(3000).hex().encode() for _ in range(60)]
+    records = [warc.record_bytes(k, "http://a", p, hashlib.sha256(p).hexdigest(), None) for k, p in enumerate(payloads)]
+    ids = lambda data: [int(x["record_id"]) for x in warc.salvage(data) if not x.get("problem")]
+    gaps = lambda data: [x for x in warc.salvage(data) if x.get("problem")]
+    last = gzip.compress(warc.record_bytes(99, "http://b", b"", "", None))
+
+    # Deliberately corrupted: one record has a changed payload.
+    changed = [*records[:20], records[20].replace(payloads[20][:9], b"\0" * 9), *records[21:]]
+    data = gzip.compress(b"".join(changed)) + last
+    assert ids(data) == [*range(20), *range(21, 60), 99] and len(gaps(data)) == 1
+
+    # Deliberately corrupted: the member is cut off, or packed bytes in its middle are lost.
+    for level in (0, 6):
+        whole = gzip.compress(b"".join(records), level)
+        half = len(whole) // 2
+        assert ids(whole[:half])[:28] == list(range(28)) and len(gaps(whole[:half])) == 1
+        found = ids(whole[:half] + whole[half + 50 :] + last)
+        assert found[:28] == list(range(28)) and found[-1] == 99 and len(found) == len(set(found))
