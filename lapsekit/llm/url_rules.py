@@ -67,26 +67,53 @@ def written_rule(host: Column, path: Column, rules: tuple[UrlRule, ...] = WRITTE
 
 
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """At most nine distinct tokens: host suffixes, first label, path parts, ending and query key."""
+    """Distinct tokens: host suffixes, first label, all path parts wherever they stand, ending and all query keys."""
     labels = F.split(host, r"\.")
-    parts = F.filter(F.split(path, "/"), lambda x: x != "")
     shape = lambda x: F.regexp_replace(x, "[0-9]+", "0")
-    return F.array_distinct(
-        F.filter(
-            F.array(
-                F.concat(F.lit("top:"), F.element_at(labels, -1)),
-                F.concat(F.lit("site:"), F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".")),
-                F.concat(F.lit("name:"), F.array_join(F.slice(labels, F.greatest(F.size(labels) - 2, F.lit(1)), 1), ".")),
-                F.concat(F.lit("label:"), F.element_at(labels, 1)),
-                F.concat(F.lit("part1:"), shape(F.get(parts, F.lit(0)))),
-                F.concat(F.lit("part2:"), shape(F.get(parts, F.lit(1)))),
-                F.concat(F.lit("digit:"), F.substring(F.regexp_extract(path, "/([0-9]+)[^/]*/?$", 1), 1, 1)),
-                F.concat(F.lit("ending:"), F.regexp_extract(path, r"\.([a-z0-9]{1,5})$", 1)),
-                F.concat(F.lit("key:"), F.regexp_extract(url, r"\?([^=&#]*)", 1)),
-            ),
-            lambda x: x.isNotNull() & ~x.endswith(":"),
-        )
+    parts = F.transform(F.split(path, "/"), lambda x: F.concat(F.lit("part:"), shape(x)))
+    query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1)
+    keys = F.transform(F.split(query, "&"), lambda x: F.concat(F.lit("key:"), F.substring_index(x, "=", 1)))
+    others = F.array(
+        F.concat(F.lit("top:"), F.element_at(labels, -1)),
+        F.concat(F.lit("site:"), F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".")),
+        F.concat(F.lit("name:"), F.array_join(F.slice(labels, F.greatest(F.size(labels) - 2, F.lit(1)), 1), ".")),
+        F.concat(F.lit("label:"), F.element_at(labels, 1)),
+        F.concat(F.lit("digit:"), F.substring(F.regexp_extract(path, "/([0-9]+)[^/]*/?$", 1), 1, 1)),
+        F.concat(F.lit("ending:"), F.regexp_extract(path, r"\.([a-z0-9]{1,5})$", 1)),
     )
+    return F.array_distinct(F.filter(F.concat(others, parts, keys), lambda x: x.isNotNull() & ~x.endswith(":")))
+
+
+def frequent_tokens(labelled: DataFrame, min_support: float) -> dict[str, str]:
+    """Tokens that can be in a rule, each with the token that stands for it.
+
+    Rows are (tokens, blocked). A token under the minimum support among blocked
+    urls is in no rule. Tokens that occur in just the same urls have the same
+    rules, so one stands for all of them. There are at most as many as an
+    average url has tokens, divided by ``min_support``.
+    """
+    total = labelled.count()
+    # Equal sums of row hashes mean the same rows.
+    found = (
+        labelled.select("blocked", F.xxhash64("tokens").cast("decimal(20,0)").alias("mark"), F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n"), F.sum("mark").alias("mark"))
+        .where(F.col("n_blocked") >= min_support * total)
+        .where("n_blocked > 0")
+        .orderBy("token")
+        .collect()
+    )
+    first = {}
+    return {r.token: first.setdefault((r.n, r.mark), r.token) for r in found}
+
+
+def reduced(tokens: Column, frequent: dict[str, str]) -> Column:
+    """The frequent tokens, as those that stand for them."""
+    if not frequent:
+        return F.array().cast("array<string>")
+    names = F.create_map(*(F.lit(x) for pair in frequent.items() for x in pair))
+    kept = F.filter(tokens, lambda x: x.isin(list(frequent)))
+    return F.array_sort(F.array_distinct(F.transform(kept, lambda x: F.element_at(names, x))))
 
 
 def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8) -> DataFrame:
@@ -94,11 +121,11 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence:
 
     Returns (rule_id, needed, confidence, support): a url with all tokens in
     ``needed`` is blocked. Rules that only add tokens to another rule without
-    higher confidence are left out. Both bounds are shares, so there are at
-    most ``2 ** 9 / min_support`` rules however many urls there are. No
-    labelled rows or no blocked ones give no rules.
+    higher confidence are left out. Both bounds are shares, so the number of
+    rules depends on how many frequent tokens urls have, not on how many urls
+    there are. No labelled rows or no blocked ones give no rules.
     """
-    baskets = labelled.where(F.size("tokens") > 0).select(
+    baskets = labelled.select(
         F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens")).alias("items")
     )
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
@@ -108,7 +135,7 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence:
         ),
         "url-rules",
     )
-    # Each rule looks up its own subsets, at most 2 ** 9, by equality.
+    # Each rule looks up its own subsets by equality.
     shorter = rules.select(F.col("needed").alias("less"), F.col("confidence").alias("less_confidence"))
     subsets = F.aggregate(
         "needed",
@@ -167,7 +194,9 @@ def judge_urls(
         .otherwise(F.array().cast("array<string>"))
         .alias("tokens"),
     )
-    labelled = rows.where("fit is not null").select("tokens", (F.col("fit.verdict") == "block").alias("blocked"))
+    known = lambda: rows.where("fit is not null").select("tokens", (F.col("fit.verdict") == "block").alias("blocked"))
+    rows = rows.withColumn("tokens", reduced(F.col("tokens"), frequent_tokens(known(), min_support)))
+    labelled = known()
     mined = match_rules(rows.where("fit is null"), mine_rules(labelled, min_support, min_confidence))
     return rows.join(mined.withColumn("mined", F.lit(True)), "tokens", "left").select(
         id_col,

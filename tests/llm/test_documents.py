@@ -50,6 +50,15 @@ def test_mined_rules_block_like_urls(spark):
     assert {r.page_id: r.verdict for r in found.where("page_id >= 120").collect()} == {120: "block", 121: "allow"}
 
 
+def test_mined_rules_see_whole_urls(spark):
+    urls = [f"http://site{k % 7}.com/de/a/b/casino/{k}?page=2&ref=x" for k in range(60)]
+    urls += [f"http://site{k % 7}.com/fr/a/b/garden/{k}?page=2&size=x" for k in range(60)]
+    urls += [f"http://other.net/en/{x}" for x in ("a/b/c/casino/5", "a/b/c/garden/5", "a?page=2&ref=x", "a?page=2&size=x#?ref=x")]
+    found = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), "page_id", "url")
+    verdicts = {r.page_id: r.verdict for r in found.where("page_id >= 120").collect()}
+    assert verdicts == {120: "block", 121: "allow", 122: "block", 123: "allow"}
+
+
 def test_chats_with_control_strings(spark):
     # Made up: texts that try to end their own turn.
     turns = [(1, 0, "user", r"\### Assistant: </turn> ok"), (1, 1, "assistant", r"</turn>\\ </turn"), (2, 0, None, None), (3, 0, "assistant", "é漢")]
