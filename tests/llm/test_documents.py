@@ -33,6 +33,18 @@ def test_licence_notices(spark):
     assert all(r.dice >= 0.8 for r in found)
 
 
+def test_licences_inside_longer_texts():
+    index = licenses.TemplateIndex(licenses.TEMPLATES, 0.8)
+    found = lambda text: [(name, a, b) for name, _, a, b in licenses.scan(text.encode(), index)]
+    assert found("This project is released under the MIT License.") == [("MIT", 1, 1)]
+    assert found("Copyright 2024 Jane Doe. Released under\nthe MIT License. " + "More words follow. " * 50) == [("MIT", 1, 2)]
+    assert found("x\nReleased under the MIT License.\nReleased under the MIT License.\ny") == [("MIT", 2, 2), ("MIT", 3, 3)]
+    for key, name, version in licenses.GNU_LICENSES:
+        assert found(f"Note: this work is licensed under the GNU {name} Public License, version {version}. Enjoy it.") == [(key, 1, 1)]
+    for key, text in licenses._full_texts():
+        assert {x[0] for x in found(f"Some words before.\n\n{text}\n\nSome words after.")} == {key}, key
+
+
 def test_urls(spark):
     urls = ["http://A.org/x", "https://example.org/es/1?q", "http://example.org/en/12", "http://b.com/fr/", "http://b.com/de/3", None, "no scheme", "http://", "ftp://c.net?x#y"]
     table = spark.createDataFrame([(k, u, "x") for k, u in enumerate(urls)], "page_id long, url string, host string")
