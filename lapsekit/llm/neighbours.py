@@ -8,8 +8,9 @@ many leaves a query visits is calibrated: the true neighbours of some vectors
 are found by comparing these with all rows, and visits are widened until the
 visited leaves hold the wanted share of them.
 
-Queries and the rows of a leaf meet in blocks of bounded size, so neither a
-crowded leaf nor a popular one fills a task.
+Queries and indexed rows meet in groups of leaves of bounded size, so neither a
+crowded leaf nor a popular one fills a task. A task goes through the leaves that
+a query visits and passes on only the nearest rows of them all.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ FIT_ROWS = 20_000
 BRANCHES, LEAF_ROWS, LEAF_SAMPLE = 8, 500, 20
 #: Vectors whose true neighbours calibrate the search, and the share of these to be found.
 PROBES, RECALL = 300, 0.95
-#: Indexed rows, and queries, that one task compares at a time.
-BLOCK = 4000
+#: Bytes of indexed vectors, and of queries, that one task compares at a time.
+GROUP_BYTES, QUERY_BYTES = 32 << 20, 4 << 20
 
 
 def rows_of(column: pa.Array, size: int) -> np.ndarray:
@@ -109,16 +110,21 @@ class Tree:
                 heapq.heappush(queue, (distance, child))
 
 
-def nearest_rows(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def nearest_rows(
+    queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int, bound: np.ndarray | float = np.inf
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(query's position, positions, distances) of the ``k`` nearest rows of each query but those with its own id.
 
-    Ties go to the smaller id. A first choice by products is settled by exact differences.
+    Ties go to the smaller id. Rows beyond ``bound`` are left out. A first
+    choice by products is settled by exact differences.
     """
+    bound = np.broadcast_to(bound, len(queries))
+    place = min(k, len(rows)) - 1
     for start in range(0, len(queries), 256):
         part = queries[start : start + 256]
         rough = squares(part, rows)
         rough[own[start : start + 256, None] == ids] = np.inf
-        last = np.partition(rough, min(k, len(rows)) - 1, axis=1)[:, min(k, len(rows)) - 1]
+        last = np.minimum(np.partition(rough, place, axis=1)[:, place], bound[start : start + 256] ** 2)
         slack = 1e-9 * ((part * part).sum(axis=1) + (rows * rows).sum(axis=1).max())
         for q, limit in enumerate(last + slack):
             near = np.flatnonzero((rough[q] <= limit) & (rough[q] < np.inf))
@@ -204,62 +210,100 @@ def build_index(vectors: DataFrame, k: int = 10, recall: float = RECALL, fit_row
 FOUND = "query_id long, vec_id long, score double"
 
 
-def search(index: Index, queries: DataFrame, k: int = 10) -> DataFrame:
+def grouped(sizes: dict[int, int], most: int) -> dict[int, tuple[int, int]]:
+    """Group and number of blocks of each leaf: neighbours share a group of at most ``most`` rows, larger leaves are cut."""
+    out, group, held = {}, 0, 0
+    for leaf, n in sorted(sizes.items()):
+        if held and held + n > most:
+            group, held = group + 1, 0
+        out[leaf] = group, -(-n // most)
+        held += n
+    return out
+
+
+def _compare(size: int, k: int):
+    """Function that finds the nearest rows of a group for each query, in the leaves that the query visits."""
+
+    def run(rows: pa.Table, asking: pa.Table) -> pa.Table:
+        rows = rows.sort_by("leaf").combine_chunks()
+        held, held_ids = rows_of(rows.column("vector").combine_chunks(), size), rows.column("vec_id").to_numpy()
+        asked, own = rows_of(asking.column("vector").combine_chunks(), size), asking.column("vec_id").to_numpy()
+        visited = asking.column("leaves").combine_chunks()
+        who, where = np.repeat(np.arange(len(own)), np.diff(visited.offsets.to_numpy())), visited.flatten().to_numpy()
+        best = {q: (np.empty(0), np.empty(0, np.int64)) for q in range(len(own))}
+        bound = np.full(len(own), np.inf)
+        leaves, starts = np.unique(rows.column("leaf").to_numpy(), return_index=True)
+        for leaf, a, b in zip(leaves, starts, [*starts[1:], len(held)]):
+            here = who[where == leaf]
+            for q, near, exact in nearest_rows(asked[here], held[a:b], held_ids[a:b], own[here], k, bound[here]):
+                if len(near):
+                    q = here[q]
+                    scores, ids = np.append(best[q][0], exact), np.append(best[q][1], held_ids[a:b][near])
+                    order = np.lexsort((ids, scores))[:k]
+                    best[q] = scores[order], ids[order]
+                    if len(order) == k:
+                        bound[q] = scores[order[-1]]
+        columns = [np.repeat(own, [len(x) for x, _ in best.values()])]
+        columns += [np.concatenate([np.empty(0, kind), *(x[n] for x in best.values())]) for n, kind in ((1, np.int64), (0, float))]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
+
+    return run
+
+
+def search(index: Index, queries: DataFrame, k: int = 10, group_bytes: int = GROUP_BYTES, query_bytes: int = QUERY_BYTES) -> DataFrame:
     """The ``k`` nearest indexed rows of each query (vec_id, embedding) but those with its own id.
 
     Columns query_id, rank, vec_id and score, the Euclidean distance in double
     precision; ties go to the smaller vec_id. With fewer than ``k`` other rows
     all of them are returned. Queries without an id, and vectors that are null,
     zero or hold null or non-finite components find nothing; queries that
-    repeat are searched once.
+    repeat are searched once. Vectors that share an id are rows of their own:
+    each can be found, and the searches with them give one result.
     """
-    leaf_sizes = index.rows.groupBy("leaf").agg(F.count("*").alias("n"))
-    sizes = {r.leaf: r.n for r in leaf_sizes.collect()}
     tree, size, visits = index.tree, index.size, index.visits
+    # One row per leaf of the tree.
+    sizes = {r.leaf: r["count"] for r in index.rows.groupBy("leaf").count().collect()}
+    groups = grouped(sizes, max(1, group_bytes // (8 * size)))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            who, leaves = [], []
+            who, where, leaves = [], [], []
             for q, query in enumerate(rows_of(batch.column("vector"), size)):
-                seen = 0
+                seen, own = 0, {}
                 for number, leaf in enumerate(tree.walk(query)):
                     if number >= visits and seen > k:
                         break
                     if leaf in sizes:
                         seen += sizes[leaf]
-                        who.append(q)
-                        leaves.append(leaf)
-            yield batch.take(pa.array(who, pa.int64())).append_column("leaf", pa.array(leaves, pa.int32()))
+                        own.setdefault(groups[leaf][0], []).append(leaf)
+                who += [q] * len(own)
+                where += own.keys()
+                leaves += own.values()
+            batch = batch.take(pa.array(who, pa.int64())).append_column("group_no", pa.array(where, pa.int32()))
+            yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int32())))
 
     numbers = F.col("embedding").cast("array<double>")
     wanted = queries.select(F.col("vec_id").cast("long").alias("vec_id"), numbers.alias("vector"))
     wanted = wanted.where(F.col("vec_id").isNotNull() & usable(F.col("vector"))).distinct()
-    visiting = stored(wanted.mapInArrow(walk, "vec_id long, vector array<double>, leaf int"), "visits")
-    # One row per leaf, as many as the tree has.
-    blocks = leaf_sizes.join(visiting.groupBy("leaf").agg(F.count("*").alias("m")), "leaf").select(
-        "leaf", *(F.ceil(F.col(n) / BLOCK).cast("int").alias(name) for n, name in (("n", "row_blocks"), ("m", "query_blocks")))
-    )
+    visiting = stored(wanted.mapInArrow(walk, "vec_id long, vector array<double>, group_no int, leaves array<int>"), "visits")
+
+    spark = index.rows.sparkSession
+    blocks = spark.createDataFrame([(leaf, *rest) for leaf, rest in groups.items()], "leaf int, group_no int, row_blocks int")
+    asked = visiting.groupBy("group_no").agg(F.ceil(F.count("*") * 8 * size / query_bytes).cast("int").alias("query_blocks"))
+    of_groups = blocks.groupBy("group_no").agg(F.max("row_blocks").alias("row_blocks")).join(asked, "group_no")
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         each = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        return rows.join(F.broadcast(blocks), "leaf").withColumn(own, F.pmod(F.xxhash64("vec_id"), own).cast("int")).withColumn(other, each)
-
-    def compare(rows: pa.Table, asking: pa.Table) -> pa.Table:
-        if not len(rows) or not len(asking):
-            return pa.table([[], [], []], pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
-        held, held_ids = rows_of(rows.column("vector").combine_chunks(), size), rows.column("vec_id").to_numpy()
-        asked, own = rows_of(asking.column("vector").combine_chunks(), size), asking.column("vec_id").to_numpy()
-        found = list(nearest_rows(asked, held, held_ids, own, k))
-        columns = [np.repeat(own[[q for q, _, _ in found]], [len(near) for _, near, _ in found])]
-        columns += [held_ids[np.concatenate([near for _, near, _ in found])], np.concatenate([exact for _, _, exact in found])]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
-
-    cell = ["leaf", "row_blocks", "query_blocks"]
-    rows = dealt(index.rows, "row_blocks", "query_blocks").groupBy(cell)
-    found = rows.cogroup(dealt(visiting, "query_blocks", "row_blocks").groupBy(cell)).applyInArrow(compare, FOUND)
-    return _first(found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), "query_id", ["score", "vec_id"], k).select(
-        "query_id", "rank", "vec_id", "score"
+        return rows.join(F.broadcast(of_groups), "group_no").withColumn(own, F.pmod(F.xxhash64("vec_id"), own).cast("int")).withColumn(other, each)
+
+    cell = ["group_no", "row_blocks", "query_blocks"]
+    rows = index.rows.join(F.broadcast(blocks.drop("row_blocks")), "leaf")
+    found = (
+        dealt(rows, "row_blocks", "query_blocks").groupBy(cell)
+        .cogroup(dealt(visiting, "query_blocks", "row_blocks").groupBy(cell))
+        .applyInArrow(_compare(size, k), FOUND)
     )
+    return _first(found, "query_id", ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

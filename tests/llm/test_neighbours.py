@@ -25,9 +25,8 @@ def found_by_query(result):
     return out
 
 
-@pytest.mark.parametrize("block", [4000, 50])
-def test_full_recall_equals_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(neighbours, "BLOCK", block)
+@pytest.mark.parametrize("group_bytes, query_bytes", [(1 << 20, 1 << 20), (64 * 50, 64 * 7)])
+def test_full_recall_equals_brute_force(spark, group_bytes, query_bytes):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(600, 8))
     vectors[300:500] = vectors[0]
@@ -39,7 +38,7 @@ def test_full_recall_equals_brute_force(spark, monkeypatch, block):
     assert len(index.tree.centres) > 10
     # All leaves are visited, so that nothing is left to chance.
     index.visits = len(index.tree.centres)
-    found = found_by_query(neighbours.search(index, table.where("vec_id % 20 = 0 or vec_id > 999")))
+    found = found_by_query(neighbours.search(index, table.where("vec_id % 20 = 0 or vec_id > 999"), 10, group_bytes, query_bytes))
     expected = brute_force(rows, range(0, 600, 20), 10)
     assert found.keys() == expected.keys()
     for q, near in expected.items():
