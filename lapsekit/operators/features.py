@@ -194,16 +194,15 @@ def purchase_gaps(tx: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def gap_statistics(tx: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per-customer gap count, mean, sample deviation and extremes.
+def gap_sums(tx: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per-customer gap count, sum, sum of squares and extremes.
 
     One scan and one row shuffle: rows are windowed per customer and hour
     bucket, and the per-bucket gap sums and first/last dates are aggregated
     on the same partitioning (no further exchange). A second window over the
     bucket rows (at most one per bucket) adds the gap across each bucket
     boundary. Gaps are whole days, so their sums and sums of squares are
-    exact integers and the deviation is computed exactly. Only customers
-    with at least one gap appear; callers fill the rest.
+    exact integers. Only customers with at least one gap appear.
     """
     keys = _keys(scope)
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("date"))
@@ -225,26 +224,29 @@ def gap_statistics(tx: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     across = Window.partitionBy(*keys).orderBy("_bucket")
     edge = days_between(F.lag("_last").over(across), F.col("_first"))
     buckets = buckets.withColumn("_edge", edge)
-    per = buckets.groupBy(*keys).agg(
+    return buckets.groupBy(*keys).agg(
         (F.sum("_n") + F.count("_edge")).alias("gap_n"),
-        (F.coalesce(F.sum("_s"), F.lit(0)) + F.coalesce(F.sum("_edge"), F.lit(0))).alias("_s"),
-        (F.coalesce(F.sum("_ss"), F.lit(0)) + F.coalesce(F.sum(F.col("_edge") * F.col("_edge")), F.lit(0))).alias("_ss"),
+        (F.coalesce(F.sum("_s"), F.lit(0)) + F.coalesce(F.sum("_edge"), F.lit(0))).alias("gap_sum"),
+        (F.coalesce(F.sum("_ss"), F.lit(0)) + F.coalesce(F.sum(F.col("_edge") * F.col("_edge")), F.lit(0))).alias("gap_squares"),
         F.least(F.min("_min"), F.min("_edge")).alias("gap_min"),
         F.greatest(F.max("_max"), F.max("_edge")).alias("gap_max"),
     ).where(F.col("gap_n") > 0)
-    n = F.col("gap_n").cast("decimal(38,0)")
-    s = F.col("_s").cast("decimal(38,0)")
-    ss = F.col("_ss").cast("decimal(38,0)")
+
+
+def gap_moments() -> list[Column]:
+    """Mean and sample deviation of the gaps from the columns of :func:`gap_sums`, computed exactly."""
+    n, s, ss = (F.col(c).cast("decimal(38,0)") for c in ("gap_n", "gap_sum", "gap_squares"))
     pairs = F.col("gap_n").cast("double") * (F.col("gap_n") - F.lit(1)).cast("double")
     variance = F.when(F.col("gap_n") > 1, (n * ss - s * s).cast("double") / pairs)
-    return per.select(
-        *keys,
-        "gap_n",
-        (F.col("_s") / F.col("gap_n")).alias("gap_mean"),
+    return [
+        F.try_divide("gap_sum", "gap_n").alias("gap_mean"),
         F.sqrt(F.greatest(variance, F.lit(0.0))).alias("gap_std"),
-        "gap_max",
-        "gap_min",
-    )
+    ]
+
+
+def gap_statistics(tx: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per-customer gap count, mean, sample deviation and extremes; callers fill in customers without gaps."""
+    return gap_sums(tx, scope).select(*_keys(scope), "gap_n", *gap_moments(), "gap_max", "gap_min")
 
 
 def rfm_columns(agg: DataFrame) -> list[Column]:
@@ -388,7 +390,16 @@ def feature_matrix(
     # The customer table is read by the rank and quartile branches below;
     # checkpointing it once keeps those branches from re-reading the rows.
     checkpoint_root(tx.sparkSession)
-    base = agg.join(gaps, keys, "left").checkpoint(eager=True)
+    return matrix_columns(agg.join(gaps, keys, "left").checkpoint(eager=True), scope, extra)
+
+
+def matrix_columns(base: DataFrame, scope: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+    """The model features from the columns of :func:`row_aggregates` and :func:`gap_statistics`.
+
+    ``base`` has one row per customer and is read several times.
+    """
+    scope = list(scope)
+    keys = _keys(scope)
     positions = value_positions(base.select(*keys, "total_dec"), "total_dec", scope)
     base = spend_percentile(base, scope, positions)
     base = value_tiers(base, scope, spend_quartile_edges(base, scope, positions))
