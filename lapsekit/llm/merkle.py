@@ -19,10 +19,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.llm.common import ascii_lower, stored
+from lapsekit.operators.positions import with_positions
 from lapsekit.sources.tables import read_table
 
 #: Nodes below one node, and levels that one block spans.
@@ -75,20 +76,6 @@ def sides(node: Node, place: int, height: int) -> list[tuple[str, str]]:
 SIDES = "array<struct<left string, right string>>"
 
 
-def _numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
-    """Adds ``place``, the position of each row in its ``tree`` by ``order``, and ``size``, the tree's number of rows.
-
-    Rows are dealt out by ranges, so a tree may span any number of tasks, and each range adds the rows before it.
-    """
-    dealt = stored(leaves.repartitionByRange("tree", *order).withColumn("part", F.spark_partition_id()), "leaves")
-    whole = Window.partitionBy("tree")
-    parts = dealt.groupBy("tree", "part").agg(F.count("*").alias("n")).select(
-        "tree", "part", (F.sum("n").over(whole.orderBy("part")) - F.col("n")).alias("before"), F.sum("n").over(whole).alias("size")
-    )
-    place = F.row_number().over(Window.partitionBy("tree", "part").orderBy(*order)) - 1 + F.col("before")
-    return dealt.join(parts, ["tree", "part"]).withColumn("place", place).drop("part", "before")
-
-
 def _blocks(nodes: DataFrame, levels: int) -> DataFrame:
     """One row per aligned block of ``levels`` levels, with its ``members`` in order.
 
@@ -190,12 +177,14 @@ def prove_rows(rows: DataFrame, levels: int = LEVELS) -> DataFrame:
     ``levels`` levels are built in one task.
     """
     name = F.coalesce(F.concat(F.lit("="), F.col("tree").cast("string")), F.lit(""))
-    leaves = _numbered(rows.select(name.alias("tree"), F.col("id").cast("long").alias("id"), "digest", "now"), ["id", "digest"])
+    leaves = with_positions(
+        rows.select(name.alias("tree"), F.col("id").cast("long").alias("id"), "digest", "now"), ["tree"], ["id", "digest"], "place", "size"
+    )
     blocks = stored(_blocks(leaves, levels), "leaf-blocks")
     passes, subroots = _climb(blocks, levels)
 
     # The trees' names tell their order, and their roots are the leaves of the last tree.
-    trees = _numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), ["name"])
+    trees = with_positions(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), ["tree"], ["name"], "place", "size")
     upper, top = _climb(_blocks(trees, levels), levels)
     root = top.first()
     root = root.digest if root else None
