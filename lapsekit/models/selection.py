@@ -38,8 +38,13 @@ def _vector(features: list[str]):
     return F.array(*[F.col(f).cast("double") for f in features]).alias("features")
 
 
-def prepare(table: DataFrame, features: list[str] = FEATURES, seed: int = prep.SEED) -> Prepared:
-    """Split, standardize on train rows, oversample train rows, add weights."""
+def prepare(
+    table: DataFrame, features: list[str] = FEATURES, seed: int = prep.SEED, fit_rows: int | None = prep.FIT_ROWS
+) -> Prepared:
+    """Split, standardize on train rows, oversample train rows, add weights.
+
+    At most ``fit_rows`` train rows are kept for fitting, or all of them if it is None.
+    """
     counts = table.groupBy(LABEL).count().collect()
     if not counts:
         raise ValueError("training table is empty")
@@ -48,7 +53,8 @@ def prepare(table: DataFrame, features: list[str] = FEATURES, seed: int = prep.S
     split = prep.stratified_split(table, seed=seed).cache()
     stats = scaling.scaler_values(scaling.fit_scaler(split.where("split = 'train'"), features), features)
     scaled = scaling.apply_scaler(split, stats, features).select("customer_id", LABEL, "split", _vector(features))
-    fitted = prep.fit_sample(scaled.where("split = 'train'").drop("split"), seed=seed).cache()
+    fitted = scaled.where("split = 'train'").drop("split")
+    fitted = (fitted if fit_rows is None else prep.fit_sample(fitted, fit_rows, seed)).cache()
     train = prep.smote(fitted, seed=seed)
     train = prep.with_class_weight(train).cache()
     test = scaled.where("split = 'test'").drop("split").cache()
@@ -159,11 +165,14 @@ def feature_importance(model: FittedFamily, spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
-def score_customers(model: FittedFamily, features: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
-    """Champion probability and class for every customer of the feature matrix."""
-    scaled = scaling.apply_scaler(features, stats, model.features).select("customer_id", _vector(model.features))
+def score_customers(
+    model: FittedFamily, features: DataFrame, stats: dict[str, tuple[float, float]], keys: tuple[str, ...] = ("customer_id",)
+) -> DataFrame:
+    """Champion probability and class for every row of a feature matrix; missing features count as 0."""
+    known = features.na.fill(0, model.features)
+    scaled = scaling.apply_scaler(known, stats, model.features).select(*keys, _vector(model.features))
     out = model.score(scaled)
     return out.select(
-        "customer_id", F.col("probability").alias("churn_probability"),
+        *keys, F.col("probability").alias("churn_probability"),
         F.col("prediction").cast("int").alias("is_churned_predicted"), F.lit(model.name).alias("model_name"),
     )

@@ -2,15 +2,16 @@
 validate, select a champion, score, explain and persist.
 
 Training all five families with cross-validation is the expensive part, so
-a trained run is stored under the shared checkpoint root, keyed by the input
-(its folder and a fingerprint of the purchase table), and later jobs over
-the same input reuse the stored models instead of fitting them again.
+a trained run is stored under the shared checkpoint root by its run id, a
+fingerprint of the input unless the caller names one. Later jobs over the same
+input reuse the stored models, and other jobs find them by that id.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,19 +49,19 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def smote(spark: SparkSession, folder: str) -> DataFrame:
-    """Scaled train rows with synthetic minority rows added when needed."""
-    prepared = selection.prepare(training_table(spark, folder))
+    """All scaled train rows, with synthetic minority rows added when needed."""
+    prepared = selection.prepare(training_table(spark, folder), fit_rows=None)
     return prepared.train.select("customer_id", "is_churned", "synthetic", "features")
 
 
-def _fingerprint(spark: SparkSession, folder: str, threshold: int = 60) -> str:
-    raw = read_table(spark, folder, "purchases")
-    row = raw.agg(F.count(F.lit(1)).alias("n"), F.max("ingested_at").alias("m"), F.sum(F.pmod(F.xxhash64(*raw.columns), F.lit(2147483647))).alias("h")).first()
-    return hashlib.sha1(f"{folder}|{threshold}|{row['n']}|{row['m']}|{row['h']}|{SETTINGS}".encode()).hexdigest()[:16]
+def fingerprint(rows: DataFrame, *settings: object) -> str:
+    """Id of a training run on these rows: equal rows and settings have the same one."""
+    row = rows.agg(F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64(*rows.columns), F.lit(2147483647)))).first()
+    return hashlib.sha1("|".join(map(str, [*row, *settings])).encode()).hexdigest()[:16]
 
 
 class TrainedRun:
-    """A training run stored piece by piece under the checkpoint folder.
+    """A training run stored piece by piece under its run id.
 
     The prepared train and test rows, the scaler and the split are written
     once; each family's model and each (family, fold) score is written as
@@ -68,17 +69,26 @@ class TrainedRun:
     there and fits only what is missing, so no fit is repeated and a lost
     job resumes where it stopped. Writing the prepared rows also cuts their
     lineage before the iterative fits.
+
+    ``table`` gives the labelled customers when something has to be fitted;
+    without it the run can only be read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: Callable[[], DataFrame]):
-        self.spark, self.path, self._table = spark, path, table
+    def __init__(
+        self, spark: SparkSession, run_id: str, table: Callable[[], DataFrame] | None = None,
+        features: list[str] = FEATURES, settings: FamilySettings = SETTINGS,
+    ):
+        self.spark, self.run_id, self._table, self._features, self.settings = spark, run_id, table, features, settings
+        self.path = f"{checkpoint_root(spark)}/lapsekit/models/{quote(run_id, safe='')}"
 
     def _exists(self, sub: str) -> bool:
         return written(self.spark, f"{self.path}/{sub}")
 
     def prepared(self) -> selection.Prepared:
         if not self._exists("prepared_done"):
-            prepared = selection.prepare(self._table())
+            table = self._table().select("customer_id", "is_churned", *self._features)
+            table.write.mode("overwrite").parquet(f"{self.path}/customers")
+            prepared = selection.prepare(self.spark.read.parquet(f"{self.path}/customers"), self._features)
             rows = prepared.train.count()
             parts = max(1, -(-rows // selection.ROWS_PER_PARTITION))
             prepared.train.repartition(parts).write.mode("overwrite").parquet(f"{self.path}/train")
@@ -103,7 +113,10 @@ class TrainedRun:
     def model(self, name: str) -> FittedFamily:
         if not self._exists(f"models/{name}/done"):
             prepared = self.prepared()
-            fitted = fit_family(name, prepared.train, prepared.features, SETTINGS)
+            fitted = fit_family(name, prepared.train, prepared.features, self.settings)
+            # Scores of the model as fitted, which a reloaded one has to repeat.
+            scores = selection.score_customers(fitted, self.spark.read.parquet(f"{self.path}/customers"), prepared.scaler)
+            scores.write.mode("overwrite").parquet(f"{self.path}/first_scores/{name}")
             fitted.save(f"{self.path}/models/{name}")
             self.spark.createDataFrame([(name,)], "name string").write.mode("overwrite").parquet(f"{self.path}/models/{name}/done")
         return FittedFamily.load(self.spark, f"{self.path}/models/{name}")
@@ -116,7 +129,7 @@ class TrainedRun:
     def cross_validation(self) -> DataFrame:
         if not self._exists("cv"):
             prepared = self.prepared()
-            cv = selection.cross_validate(prepared, SETTINGS, store=f"{self.path}/folds")
+            cv = selection.cross_validate(prepared, self.settings, store=f"{self.path}/folds")
             cv.write.mode("overwrite").parquet(f"{self.path}/cv")
         return self.spark.read.parquet(f"{self.path}/cv")
 
@@ -130,15 +143,31 @@ class TrainedRun:
     def champion(self) -> str:
         return self.leaderboard().where("is_champion").select("model_name").first()[0]
 
+    def score(self, customers: DataFrame, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+        """Churn probability and class of other customers by the champion, scaled with the run's own statistics."""
+        return selection.score_customers(self.model(self.champion()), customers, self.scaler()[1], keys)
+
+    def first_scores(self, name: str) -> DataFrame:
+        """Scores of the run's customers from a family's model before it was saved."""
+        return self.spark.read.parquet(f"{self.path}/first_scores/{name}")
+
     def split(self) -> DataFrame:
         self.prepared()
         return self.spark.read.parquet(f"{self.path}/split")
 
 
 def trained_run(spark: SparkSession, folder: str, threshold: int = 60) -> TrainedRun:
-    """The stored training run for this input and threshold."""
-    path = f"{checkpoint_root(spark)}/lapsekit/models/{_fingerprint(spark, folder, threshold)}"
-    return TrainedRun(spark, path, lambda: training_table(spark, folder, threshold))
+    """The training run for this input and threshold."""
+    run_id = fingerprint(read_table(spark, folder, "purchases"), threshold, SETTINGS)
+    return TrainedRun(spark, run_id, lambda: training_table(spark, folder, threshold))
+
+
+def stored_run(spark: SparkSession, run_id: str) -> TrainedRun:
+    """A finished training run by its id; nothing is fitted any more."""
+    run = TrainedRun(spark, run_id)
+    if not written(spark, f"{run.path}/leaderboard"):
+        raise LookupError(f"no finished training run '{run_id}'")
+    return run
 
 
 def _train_one(spark: SparkSession, folder: str, family: str) -> DataFrame:
@@ -186,10 +215,7 @@ def select_champion(spark: SparkSession, folder: str) -> DataFrame:
 def score_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Champion probability and class for every customer."""
     run = trained_run(spark, folder)
-    run.prepared()
-    features, stats = run.scaler()
-    model = run.model(run.champion())
-    return selection.score_customers(model, fx.feature_matrix(clean_purchases(spark, folder)), stats)
+    return run.score(fx.feature_matrix(clean_purchases(spark, folder)))
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,24 +225,17 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores from the champion before saving and after reloading it.
+    """Scores of the champion as it was fitted and after reading it back.
 
-    The stored champion is saved once more and read back; both versions
-    score every customer.
+    The first ones were written when the model was fitted, before it was saved.
     """
     run = trained_run(spark, folder)
     name = run.champion()
-    live = run.model(name)
-    path = f"{run.path}/roundtrip/{name}"
-    live.save(path)
-    reloaded = FittedFamily.load(spark, path)
-    _, stats = run.scaler()
-    matrix = fx.feature_matrix(clean_purchases(spark, folder)).cache()
-    before = selection.score_customers(live, matrix, stats)
-    after = selection.score_customers(reloaded, matrix, stats).select(
-        "customer_id", F.col("churn_probability").alias("reloaded_probability")
+    again = run.score(fx.feature_matrix(clean_purchases(spark, folder)))
+    again = again.select("customer_id", F.col("churn_probability").alias("reloaded_probability"))
+    return run.first_scores(name).join(again, "customer_id").select(
+        "customer_id", "model_name", "churn_probability", "reloaded_probability"
     )
-    return before.join(after, "customer_id").select("customer_id", "model_name", "churn_probability", "reloaded_probability")
 
 
 SHAP_ROWS_PER_TASK = 2_000

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsekit.models import preparation as prep, selection
-from lapsekit.models.training import FamilySettings, FittedFamily, fit_family
+from lapsekit.models.training import FAMILIES, FamilySettings, FittedFamily, fit_family
 
 FEATURES = ["f1", "f2", "f3"]
 
@@ -75,13 +75,27 @@ def test_single_class_is_refused(spark, table):
         selection.prepare(table.where("is_churned = 0"), FEATURES)
 
 
-@pytest.mark.parametrize("family", ["logistic_regression", "random_forest", "svm"])
-def test_family_probabilities_and_roundtrip(spark, table, family, tmp_path):
-    prepared = selection.prepare(table, FEATURES)
-    small = FamilySettings(forest_trees=10, forest_depth=4, fourier_components=20, svm_iterations=20)
+@pytest.fixture(scope="module")
+def prepared(spark, table, tmp_path_factory):
+    """Prepared rows, read from files so that fits start from a short plan."""
+    found, path = selection.prepare(table, FEATURES), tmp_path_factory.mktemp("prepared")
+    for name in ("train", "test"):
+        getattr(found, name).coalesce(1).write.parquet(f"{path}/{name}")
+        setattr(found, name, spark.read.parquet(f"{path}/{name}").cache())
+    return found
+
+
+@pytest.mark.parametrize("family", FAMILIES)
+def test_family_probabilities_and_roundtrip(spark, prepared, family, tmp_path):
+    small = FamilySettings(
+        forest_trees=10, forest_depth=4, fourier_components=20, svm_iterations=20, boosting_rounds=5, boosting_depth=2, balanced_boosting_depth=3
+    )
     model = fit_family(family, prepared.train, FEATURES, small)
     scored = model.score(prepared.test).toPandas()
     assert scored["probability"].between(0, 1).all()
+    # The positives were moved by 1.5 deviations in every feature.
+    means = scored.groupby("is_churned")["probability"].mean()
+    assert means[1] > means[0] + 0.2
     path = f"file://{tmp_path}/m"
     model.save(path)
     again = FittedFamily.load(spark, path).score(prepared.test).toPandas()
