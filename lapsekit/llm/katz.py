@@ -15,8 +15,10 @@ need, and each token is scored by the recursion
 with Good-Turing discounts d. The weights make P(. | h) sum to one over the
 known words and one class of unknown words.
 
-N-grams are counted in several passes, each over a slice of the hash values, so
-that only a part of the requests lies on disk at a time.
+Most long n-grams stand in one block only. A block learns this from the answers
+for the shorter ones: if no other block has a pair of words, none has a triple
+with it. It then counts such n-grams and weighs such histories by itself, and
+only the shared ones travel.
 """
 
 from __future__ import annotations
@@ -40,8 +42,8 @@ ORDER = 3
 #: Counts above this one are trusted as they are.
 TRUSTED = 5
 BLOCK_BYTES = 8 << 20
-#: Passes in which n-grams are counted.
-SLICES = 4
+#: Passes in which words and pairs are counted, each over a slice of the hash values, to hold less on disk at a time.
+SLICES = 2
 #: Hash of the token that ends each text, and of the history before the first word; no word holds a line break.
 END, START = word_hashes([b"\n", b"\r"])
 
@@ -97,6 +99,20 @@ class Counts:
 NOTHING = Counts([0] * (TRUSTED + 3))
 
 
+def tally(counts: np.ndarray) -> list[int]:
+    """What ``Counts`` needs to know of distinct n-grams with these counts."""
+    seen = counts[counts > 0]
+    return [*np.bincount(np.minimum(seen, TRUSTED + 2), minlength=TRUSTED + 3)[1:-1].tolist(), int(seen.sum()), len(seen)]
+
+
+def weigh(sums: np.ndarray) -> np.ndarray:
+    """(total, backoff weight) of histories from their sums of counts, discounted counts and lower probabilities."""
+    count, kept, lower = sums.T[:3]
+    # Where no count was discounted, half a count is still left for unseen words.
+    total = np.maximum(count, kept + 0.5)
+    return np.stack([total, np.where(count > 0, (1 - kept / total) / np.maximum(1 - lower, 1e-12), 1.0)], axis=1)
+
+
 class Block:
     """One row of the blocks table, with the answers that it has received."""
 
@@ -104,12 +120,14 @@ class Block:
         self.row, self.lengths = row, np.array(row["lengths"])
         self.words, self.tokens = unpack(row["words"], np.uint64), unpack(row["tokens"], np.int32)
         self.starts = np.cumsum(self.lengths) - self.lengths
+        self.learn = np.repeat(np.array(row["learn"], float), self.lengths)
         self.grams = [self.words[self.tokens]]
         for _ in range(1, ORDER):
             history = np.roll(self.grams[-1], 1)
             history[self.starts] = START
             self.grams.append(pair_hashes(history, self.grams[0]))
         self.found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.counted: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         self.answers: dict[int, list[tuple[int, bytes]]] = {}
         for a in answers.select(["level", "part", "answer"]).to_pylist() if answers else []:
             self.answers.setdefault(a["level"], []).append((a["part"], a["answer"]))
@@ -136,20 +154,69 @@ class Block:
             self.found[level] = keys, place
         return self.found[level]
 
+    def positions(self, level: int) -> np.ndarray:
+        """A token for each distinct key of a level."""
+        keys, place = self.distinct(level)
+        out = np.zeros(len(keys), np.int64)
+        out[place] = np.arange(len(place))
+        return out
+
     def answer(self, level: int, dtype: type, columns: int = 1) -> np.ndarray:
-        """What the sorted distinct keys of a level got, in their order."""
-        return np.concatenate([unpack(x, dtype, columns) for _, x in sorted(self.answers[level])])
+        """What the sorted distinct shared keys of a level got, in their order."""
+        nothing = np.empty((0, columns) if columns > 1 else 0, dtype)
+        return np.concatenate([nothing, *(unpack(x, dtype, columns) for _, x in sorted(self.answers.get(level, [])))])
+
+    def shared(self, level: int) -> np.ndarray:
+        """Which distinct keys of a level other blocks may have too."""
+        position = self.positions(level)
+        if abs(level) < 3:
+            return np.ones(len(position), bool)
+        shorter = abs(level) - 1
+        known = ~self.counts(shorter)[2][self.distinct(shorter)[1]]
+        before = np.roll(known, 1)
+        before[self.starts] = True
+        return (before & known if level > 0 else before)[position]
+
+    def counts(self, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count of each distinct n-gram, whether this block speaks for it, and whether no other block has it."""
+        if level not in self.counted:
+            shared, got = self.shared(level), self.answer(level, np.int64)
+            count = np.bincount(self.distinct(level)[1], weights=self.learn, minlength=len(shared)).astype(np.int64)
+            speaks, alone = np.ones(len(shared), bool), ~shared
+            count[shared], speaks[shared], alone[shared] = np.abs(got) >> 1, got < 0, np.abs(got) & 1
+            self.counted[level] = count, speaks, alone
+        return self.counted[level]
+
+    def history_sums(self, order: int, counts: dict[int, Counts]) -> np.ndarray:
+        """This block's part of what ``weigh`` needs for each history of its ``order``-grams, and whether it needs the weight."""
+        (keys, place), position = self.distinct(-order), self.positions(order)
+        count, speaks, _ = self.counts(order)
+        wanted = np.bincount(place[position], weights=count == 0, minlength=len(keys)) > 0
+        own = speaks & (count > 0)
+        position, count = position[own], count[own]
+        columns = count, counts.get(order, NOTHING).discounted(count), self.probabilities(order - 1, counts)[position]
+        sums = [np.bincount(place[position], weights=x, minlength=len(keys)) for x in columns]
+        return np.stack([*sums, wanted], axis=1, dtype=np.float64)
+
+    def weights(self, order: int, counts: dict[int, Counts]) -> np.ndarray:
+        """(total, backoff weight) of each distinct history of ``order``-grams."""
+        shared = self.shared(-order)
+        out = np.empty((len(shared), 2))
+        out[shared] = self.answer(-order, np.float64, 2)
+        if not shared.all():
+            out[~shared] = weigh(self.history_sums(order, counts)[~shared])
+        return out
 
     def probabilities(self, order: int, counts: dict[int, Counts]) -> np.ndarray:
         """P(token | the ``order`` - 1 tokens before it) at each position."""
         known = counts.get(order, NOTHING)
-        seen = np.abs(self.answer(order, np.int64))[self.distinct(order)[1]]
+        seen = self.counts(order)[0][self.distinct(order)[1]]
         if order == 1:
             unknown = max(known.of_counts[0], 1) / (known.tokens + 1)
             r = np.arange(1, TRUSTED + 1)
             total = known.tokens - (known.of_counts[:TRUSTED] * r * (1 - known.kept[1 : TRUSTED + 1])).sum()
             return np.where(seen > 0, (1 - unknown) * known.discounted(seen) / max(total, 1e-9), unknown)
-        total, backoff = self.answer(-order, np.float64, 2)[self.distinct(-order)[1]].T
+        total, backoff = self.weights(order, counts)[self.distinct(-order)[1]].T
         return np.where(seen > 0, known.discounted(seen) / total, backoff * self.probabilities(order - 1, counts))
 
 
@@ -159,7 +226,8 @@ def _requests(level: int, block: int, keys: np.ndarray, amounts: np.ndarray, par
     edges = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
     for part, (a, b) in enumerate(zip(edges, edges[1:])):
         if b > a:
-            yield {"level": level, "part": part, "block": block, "keys": pack(keys[a:b]), "amounts": pack(amounts[a:b])}
+            # Steps between sorted keys have fewer bits than the keys.
+            yield {"level": level, "part": part, "block": block, "keys": pack(np.diff(keys[a:b], prepend=np.uint64(0))), "amounts": pack(amounts[a:b])}
 
 
 def _arrow(schema: str) -> pa.Schema:
@@ -191,80 +259,95 @@ def _blocks(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, BLOCKS)
 
 
-def _count(blocks: DataFrame, parts: int, number: int) -> DataFrame:
-    """Answers each block with the counts of its n-grams in one slice of the hash values.
+def _asked_keys(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all requests one after the other, and where each request ends."""
+    held = [np.cumsum(unpack(r["keys"], np.uint64), dtype=np.uint64) for r in rows]
+    return np.concatenate(held), np.cumsum([len(x) for x in held])
+
+
+def _total(asked: pa.Table) -> pa.Table:
+    """Answers each block with the counts of its n-grams.
 
-    A negative count marks the block that speaks for the n-gram.
+    An answer is twice the count, one more if only this block asked, and
+    negative for the block that speaks for the n-gram. Rows without a block
+    tell what blocks have counted by themselves.
     """
+    rows = asked.to_pylist()
+    if rows[0]["part"] < 0:
+        seen = np.sum([unpack(r["amounts"], np.int64) for r in rows], axis=0)
+        return pa.Table.from_pylist([{"level": rows[0]["level"], "part": -1, "seen": seen.tolist()}], _arrow(ANSWERS))
+    keys, ends = _asked_keys(rows)
+    amounts = np.concatenate([unpack(r["amounts"], np.int32) for r in rows])
+    _, speaker, place, blocks = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    sums = np.bincount(place, weights=amounts).astype(np.int64)
+    answer = (2 * sums + (blocks == 1))[place]
+    answer[speaker] *= -1
+    out = []
+    for r, own in zip(rows, np.split(answer, ends[:-1])):
+        out.append({"block": r["block"], "level": r["level"], "part": r["part"], "answer": pack(own), "seen": tally(-own[own < 0] >> 1)})
+    return pa.Table.from_pylist(out, _arrow(ANSWERS))
+
+
+def _count_short(blocks: DataFrame, parts: int, number: int) -> DataFrame:
+    """Counts words and pairs in one slice of the hash values."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
-                learn = np.repeat(np.array(row["learn"], float), block.lengths)
-                for level, grams in enumerate(block.grams, 1):
+                for level, grams in enumerate(block.grams[:2], 1):
                     inside = grams // np.uint64((1 << 64) // SLICES) == number
                     keys, place = np.unique(grams[inside], return_inverse=True)
-                    amounts = np.bincount(place, weights=learn[inside]).astype(np.int32)
+                    amounts = np.bincount(place, weights=block.learn[inside]).astype(np.int32)
                     yield pa.RecordBatch.from_pylist(list(_requests(level, row["block"], keys, amounts, parts)), _arrow(REQUESTS))
 
-    def total(asked: pa.Table) -> pa.Table:
-        rows = asked.to_pylist()
-        held = [unpack(r["keys"], np.uint64) for r in rows]
-        keys, amounts = np.concatenate(held), np.concatenate([unpack(r["amounts"], np.int32) for r in rows])
-        _, speaker, place = np.unique(keys, return_index=True, return_inverse=True)
-        sums = np.bincount(place, weights=amounts).astype(np.int64)
-        answer = sums[place]
-        answer[speaker] *= -1
-        out = []
-        for r, own in zip(rows, np.split(answer, np.cumsum([len(x) for x in held])[:-1])):
-            spoken = -own[own < 0]
-            seen = [*np.bincount(np.minimum(spoken, TRUSTED + 2), minlength=TRUSTED + 3)[1:-1].tolist(), int(spoken.sum()), len(spoken)]
-            out.append({"block": r["block"], "level": r["level"], "part": r["part"], "answer": pack(own), "seen": seen})
-        return pa.Table.from_pylist(out, _arrow(ANSWERS))
+    return blocks.mapInArrow(ask, REQUESTS).groupBy("level", "part").applyInArrow(_total, ANSWERS)
+
+
+def _with_answers(blocks: DataFrame, answers: DataFrame, ask, schema: str) -> DataFrame:
+    """Calls ``ask`` with each block and its answers."""
+    run = lambda rows, received: ask(Block(rows.to_pylist()[0], received))
+    return blocks.groupBy("block").cogroup(answers.where("part >= 0").groupBy("block")).applyInArrow(run, schema)
+
+
+def _count_long(blocks: DataFrame, answers: DataFrame, order: int, parts: int) -> DataFrame:
+    """Counts the n-grams of one length that several blocks may have."""
+
+    def ask(block: Block) -> pa.Table:
+        (keys, place), shared = block.distinct(order), block.shared(order)
+        count = np.bincount(place, weights=block.learn, minlength=len(keys)).astype(np.int32)
+        rows = list(_requests(order, block.row["block"], keys[shared], count[shared], parts))
+        rows.append({"level": order, "part": -1, "amounts": pack(np.array(tally(count[~shared]), np.int64))})
+        return pa.Table.from_pylist(rows, _arrow(REQUESTS))
 
-    return blocks.mapInArrow(ask, REQUESTS).groupBy("level", "part").applyInArrow(total, ANSWERS)
+    return _with_answers(blocks, answers, ask, REQUESTS).groupBy("level", "part").applyInArrow(_total, ANSWERS)
 
 
 def _backoff(blocks: DataFrame, answers: DataFrame, order: int, counts: dict[int, Counts], parts: int) -> DataFrame:
-    """Answers each block with (total, backoff weight) of the histories of its ``order``-grams.
+    """Answers each block with (total, backoff weight) of the shared histories of its ``order``-grams.
 
     Weights that the block doesn't need, as it has only seen n-grams with the history, are zero.
     """
 
-    def ask(rows: pa.Table, received: pa.Table) -> pa.Table:
-        block = Block(rows.to_pylist()[0], received)
-        (grams, place), (keys, history) = block.distinct(order), block.distinct(-order)
-        position = np.zeros(len(grams), np.int64)
-        position[place] = np.arange(len(place))
-        own = block.answer(order, np.int64)
-        wanted = np.bincount(history[position], weights=own == 0, minlength=len(keys)) > 0
-        position, own = position[own < 0], -own[own < 0]
-        lower = block.probabilities(order - 1, counts)[position]
-        columns = own, counts.get(order, NOTHING).discounted(own), lower
-        sums = [np.bincount(history[position], weights=x, minlength=len(keys)) for x in columns]
-        sums = np.stack([*sums, wanted], axis=1, dtype=np.float64)
+    def ask(block: Block) -> pa.Table:
+        shared = block.shared(-order)
+        keys, sums = block.distinct(-order)[0][shared], block.history_sums(order, counts)[shared]
         return pa.Table.from_pylist(list(_requests(-order, block.row["block"], keys, sums, parts)), _arrow(REQUESTS))
 
-    def weigh(asked: pa.Table) -> pa.Table:
+    def add(asked: pa.Table) -> pa.Table:
         rows = asked.to_pylist()
-        held = [unpack(r["keys"], np.uint64) for r in rows]
+        keys, ends = _asked_keys(rows)
         amounts = np.concatenate([unpack(r["amounts"], np.float64, 4) for r in rows])
-        _, place = np.unique(np.concatenate(held), return_inverse=True)
-        count, kept, lower = (np.bincount(place, weights=x) for x in amounts.T[:3])
-        # Where no count was discounted, half a count is still left for unseen words.
-        total = np.maximum(count, kept + 0.5)
-        weight = np.where(count > 0, (1 - kept / total) / np.maximum(1 - lower, 1e-12), 1.0)
-        answer = np.stack([total[place], weight[place] * amounts[:, 3]], axis=1)
-        ends = np.cumsum([len(x) for x in held])
+        _, place = np.unique(keys, return_inverse=True)
+        answer = weigh(np.stack([np.bincount(place, weights=x) for x in amounts.T[:3]], axis=1))[place]
+        answer[:, 1] *= amounts[:, 3]
         out = [
             {"block": r["block"], "level": r["level"], "part": r["part"], "answer": pack(own), "seen": None}
             for r, own in zip(rows, np.split(answer, ends[:-1]))
         ]
         return pa.Table.from_pylist(out, _arrow(ANSWERS))
 
-    asked = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(ask, REQUESTS)
-    return asked.groupBy("level", "part").applyInArrow(weigh, ANSWERS)
+    return _with_answers(blocks, answers, ask, REQUESTS).groupBy("level", "part").applyInArrow(add, ANSWERS)
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -276,20 +359,20 @@ def score_texts(documents: DataFrame) -> DataFrame:
     Null texts are empty, and a null ``learn`` is false. Without rows to learn
     from all words are unknown, with probability one.
     """
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     blocks = stored(_blocks(rows), "text-blocks")
-    # Each pass has as many hash ranges as there are shuffle partitions.
-    parts *= SLICES
-    answers = reduce(DataFrame.unionAll, [stored(_count(blocks, parts, k), "ngram-counts") for k in range(SLICES)])
+    # A range of hash values gets about as much as a block sends.
+    parts = max(SLICES, blocks.count())
+    answers = reduce(DataFrame.unionAll, [stored(_count_short(blocks, parts, k), "ngram-counts") for k in range(SLICES)])
+    for order in range(3, ORDER + 1):
+        answers = answers.unionAll(stored(_count_long(blocks, answers, order, parts), "ngram-counts"))
     sums = answers.groupBy("level").agg(*(F.sum(F.col("seen")[k]).alias(f"n{k}") for k in range(TRUSTED + 3))).collect()
     counts = {r.level: Counts(list(r)[1:]) for r in sums}
     for order in range(2, ORDER + 1):
         answers = answers.unionAll(stored(_backoff(blocks, answers, order, counts, parts), "backoff-weights"))
 
-    def score(rows: pa.Table, received: pa.Table) -> pa.Table:
-        block, known = Block(rows.to_pylist()[0], received), counts.get(1, NOTHING)
-        seen = np.abs(block.answer(1, np.int64))[block.distinct(1)[1]]
+    def score(block: Block) -> pa.Table:
+        known, seen = counts.get(1, NOTHING), block.counts(1)[0][block.distinct(1)[1]]
         base = np.log10((seen + 0.5) / (known.tokens + 0.5 * (known.distinct + 1)))
         by_text = lambda x: np.add.reduceat(x, block.starts)
         columns = [block.row["doc_ids"], block.row["learn"], block.lengths, by_text((seen > 0).astype(np.int64))]
@@ -297,7 +380,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
         schema = _arrow(SCORES)
         return pa.Table.from_arrays([pa.array(x, f.type) for x, f in zip(columns, schema)], schema=schema)
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
+    return _with_answers(blocks, answers, score, SCORES)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
