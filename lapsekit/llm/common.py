@@ -95,6 +95,20 @@ def short_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def passing_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` written like ``stored`` does it, and deleted when the block ends."""
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    with short_shuffles(spark):
+        df.write.option("compression", "zstd").parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Writes ``df`` under the shared checkpoint folder and reads it back.
 

@@ -23,7 +23,8 @@ only the shared ones travel.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import reduce
 
 import numpy as np
@@ -34,7 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm.common import pair_hashes, pieces, stored, word_hashes
+from lapsekit.llm.common import pair_hashes, passing_table, pieces, stored, word_hashes
 from lapsekit.sources.tables import read_table
 
 #: Longest n-grams of the model.
@@ -42,8 +43,8 @@ ORDER = 3
 #: Counts above this one are trusted as they are.
 TRUSTED = 5
 BLOCK_BYTES = 8 << 20
-#: Passes in which words and pairs are counted, each over a slice of the hash values, to hold less on disk at a time.
-SLICES = 2
+#: Passes in which blocks meet their answers, and requests their sums: only a part of them is shuffled at a time.
+PASSES = 4
 #: Hash of the token that ends each text, and of the history before the first word; no word holds a line break.
 END, START = word_hashes([b"\n", b"\r"])
 
@@ -278,8 +279,10 @@ def _total(asked: pa.Table) -> pa.Table:
         return pa.Table.from_pylist([{"level": rows[0]["level"], "part": -1, "seen": seen.tolist()}], _arrow(ANSWERS))
     keys, ends = _asked_keys(rows)
     amounts = np.concatenate([unpack(r["amounts"], np.int32) for r in rows])
-    _, speaker, place, blocks = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    sums = np.bincount(place, weights=amounts).astype(np.int64)
+    _, place = np.unique(keys, return_inverse=True)
+    sums, blocks = np.bincount(place, weights=amounts).astype(np.int64), np.bincount(place)
+    speaker = np.zeros(len(blocks), np.int64)
+    speaker[place[::-1]] = np.arange(len(place))[::-1]
     answer = (2 * sums + (blocks == 1))[place]
     answer[speaker] *= -1
     out = []
@@ -288,66 +291,68 @@ def _total(asked: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(out, _arrow(ANSWERS))
 
 
-def _count_short(blocks: DataFrame, parts: int, number: int) -> DataFrame:
-    """Counts words and pairs in one slice of the hash values."""
+def _weigh_histories(asked: pa.Table) -> pa.Table:
+    """Answers each block with (total, backoff weight) of its histories; weights that it doesn't need are zero."""
+    rows = asked.to_pylist()
+    keys, ends = _asked_keys(rows)
+    amounts = np.concatenate([unpack(r["amounts"], np.float64, 4) for r in rows])
+    _, place = np.unique(keys, return_inverse=True)
+    answer = weigh(np.stack([np.bincount(place, weights=x) for x in amounts.T[:3]], axis=1))[place]
+    answer[:, 1] *= amounts[:, 3]
+    out = [
+        {"block": r["block"], "level": r["level"], "part": r["part"], "answer": pack(own), "seen": None}
+        for r, own in zip(rows, np.split(answer, ends[:-1]))
+    ]
+    return pa.Table.from_pylist(out, _arrow(ANSWERS))
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    return (_total if asked.column("level")[0].as_py() > 0 else _weigh_histories)(asked)
+
+
+def _ask_short(blocks: DataFrame, parts: int) -> DataFrame:
+    """Requests for the counts of words and pairs."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
-                for level, grams in enumerate(block.grams[:2], 1):
-                    inside = grams // np.uint64((1 << 64) // SLICES) == number
-                    keys, place = np.unique(grams[inside], return_inverse=True)
-                    amounts = np.bincount(place, weights=block.learn[inside]).astype(np.int32)
+                for level in (1, 2):
+                    keys, place = block.distinct(level)
+                    amounts = np.bincount(place, weights=block.learn, minlength=len(keys)).astype(np.int32)
                     yield pa.RecordBatch.from_pylist(list(_requests(level, row["block"], keys, amounts, parts)), _arrow(REQUESTS))
 
-    return blocks.mapInArrow(ask, REQUESTS).groupBy("level", "part").applyInArrow(_total, ANSWERS)
+    return blocks.mapInArrow(ask, REQUESTS)
 
 
-def _with_answers(blocks: DataFrame, answers: DataFrame, ask, schema: str) -> DataFrame:
-    """Calls ``ask`` with each block and its answers."""
+def _with_answers(blocks: DataFrame, answers: DataFrame, ask: Callable[[Block], pa.Table], schema: str) -> list[DataFrame]:
+    """What ``ask`` makes of each block with its answers, for one part of the blocks after the other."""
     run = lambda rows, received: ask(Block(rows.to_pylist()[0], received))
-    return blocks.groupBy("block").cogroup(answers.where("part >= 0").groupBy("block")).applyInArrow(run, schema)
+    own = lambda df, k: df.where(F.pmod(F.xxhash64("block"), F.lit(PASSES)) == k).groupBy("block")
+    return [own(blocks, k).cogroup(own(answers.where("part >= 0"), k)).applyInArrow(run, schema) for k in range(PASSES)]
 
 
-def _count_long(blocks: DataFrame, answers: DataFrame, order: int, parts: int) -> DataFrame:
-    """Counts the n-grams of one length that several blocks may have."""
+def _ask_long(order: int, counts: dict[int, Counts], parts: int) -> Callable[[Block], pa.Table]:
+    """Requests for the counts of shared ``order``-grams, if there are any, and the weights of histories of the length below."""
 
     def ask(block: Block) -> pa.Table:
-        (keys, place), shared = block.distinct(order), block.shared(order)
-        count = np.bincount(place, weights=block.learn, minlength=len(keys)).astype(np.int32)
-        rows = list(_requests(order, block.row["block"], keys[shared], count[shared], parts))
-        rows.append({"level": order, "part": -1, "amounts": pack(np.array(tally(count[~shared]), np.int64))})
+        rows = []
+        if order <= ORDER:
+            (keys, place), shared = block.distinct(order), block.shared(order)
+            count = np.bincount(place, weights=block.learn, minlength=len(keys)).astype(np.int32)
+            rows += _requests(order, block.row["block"], keys[shared], count[shared], parts)
+            rows.append({"level": order, "part": -1, "amounts": pack(np.array(tally(count[~shared]), np.int64))})
+        shared = block.shared(1 - order)
+        sums = block.history_sums(order - 1, counts)[shared]
+        rows += _requests(1 - order, block.row["block"], block.distinct(1 - order)[0][shared], sums, parts)
         return pa.Table.from_pylist(rows, _arrow(REQUESTS))
 
-    return _with_answers(blocks, answers, ask, REQUESTS).groupBy("level", "part").applyInArrow(_total, ANSWERS)
-
+    return ask
 
-def _backoff(blocks: DataFrame, answers: DataFrame, order: int, counts: dict[int, Counts], parts: int) -> DataFrame:
-    """Answers each block with (total, backoff weight) of the shared histories of its ``order``-grams.
 
-    Weights that the block doesn't need, as it has only seen n-grams with the history, are zero.
-    """
-
-    def ask(block: Block) -> pa.Table:
-        shared = block.shared(-order)
-        keys, sums = block.distinct(-order)[0][shared], block.history_sums(order, counts)[shared]
-        return pa.Table.from_pylist(list(_requests(-order, block.row["block"], keys, sums, parts)), _arrow(REQUESTS))
-
-    def add(asked: pa.Table) -> pa.Table:
-        rows = asked.to_pylist()
-        keys, ends = _asked_keys(rows)
-        amounts = np.concatenate([unpack(r["amounts"], np.float64, 4) for r in rows])
-        _, place = np.unique(keys, return_inverse=True)
-        answer = weigh(np.stack([np.bincount(place, weights=x) for x in amounts.T[:3]], axis=1))[place]
-        answer[:, 1] *= amounts[:, 3]
-        out = [
-            {"block": r["block"], "level": r["level"], "part": r["part"], "answer": pack(own), "seen": None}
-            for r, own in zip(rows, np.split(answer, ends[:-1]))
-        ]
-        return pa.Table.from_pylist(out, _arrow(ANSWERS))
-
-    return _with_answers(blocks, answers, ask, REQUESTS).groupBy("level", "part").applyInArrow(add, ANSWERS)
+def _totals(answers: DataFrame) -> dict[int, Counts]:
+    seen = answers.where("level > 0").groupBy("level").agg(*(F.sum(F.col("seen")[k]).alias(f"n{k}") for k in range(TRUSTED + 3)))
+    return {r.level: Counts(list(r)[1:]) for r in seen.collect()}
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -362,14 +367,20 @@ def score_texts(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     blocks = stored(_blocks(rows), "text-blocks")
     # A range of hash values gets about as much as a block sends.
-    parts = max(SLICES, blocks.count())
-    answers = reduce(DataFrame.unionAll, [stored(_count_short(blocks, parts, k), "ngram-counts") for k in range(SLICES)])
-    for order in range(3, ORDER + 1):
-        answers = answers.unionAll(stored(_count_long(blocks, answers, order, parts), "ngram-counts"))
-    sums = answers.groupBy("level").agg(*(F.sum(F.col("seen")[k]).alias(f"n{k}") for k in range(TRUSTED + 3))).collect()
-    counts = {r.level: Counts(list(r)[1:]) for r in sums}
-    for order in range(2, ORDER + 1):
-        answers = answers.unionAll(stored(_backoff(blocks, answers, order, counts, parts), "backoff-weights"))
+    parts = max(1, blocks.count())
+    answers = stored(_ask_short(blocks, parts).groupBy("level", "part").applyInArrow(_answer, ANSWERS), "ngram-answers")
+    counts = _totals(answers)
+    for order in range(3, ORDER + 2):
+        with ExitStack() as requests:
+            asked = [
+                requests.enter_context(passing_table(part, "ngram-requests"))
+                for part in _with_answers(blocks, answers, _ask_long(order, counts, parts), REQUESTS)
+            ]
+            asked = reduce(DataFrame.unionAll, asked)
+            for k in range(PASSES):
+                part = asked.where(F.pmod("part", F.lit(PASSES)) == k).groupBy("level", "part").applyInArrow(_answer, ANSWERS)
+                answers = answers.unionAll(stored(part, "ngram-answers"))
+        counts = _totals(answers)
 
     def score(block: Block) -> pa.Table:
         known, seen = counts.get(1, NOTHING), block.counts(1)[0][block.distinct(1)[1]]
@@ -380,7 +391,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
         schema = _arrow(SCORES)
         return pa.Table.from_arrays([pa.array(x, f.type) for x, f in zip(columns, schema)], schema=schema)
 
-    return _with_answers(blocks, answers, score, SCORES)
+    return reduce(DataFrame.unionAll, [stored(part, "text-scores") for part in _with_answers(blocks, answers, score, SCORES)])
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
