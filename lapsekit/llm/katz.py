@@ -69,6 +69,24 @@ def unpack(data: bytes, dtype: type, columns: int = 1) -> np.ndarray:
     return rows[:, 0] if columns == 1 else rows
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes and the place of each one among them, like ``np.unique``.
+
+    Sorting the leading bits together with the positions is faster than finding an order; the rare hashes that these
+    bits don't tell apart are left to ``np.unique``.
+    """
+    bits = np.uint64(max(1, len(hashes).bit_length()))
+    low = (np.uint64(1) << bits) - np.uint64(1)
+    order = (np.sort((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)) & low).astype(np.int64)
+    found = hashes[order]
+    if (found[1:] < found[:-1]).any():
+        return np.unique(hashes, return_inverse=True)
+    new = np.append(True, found[1:] != found[:-1])[: len(found)]
+    place = np.empty(len(hashes), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return found[new], place
+
+
 def discounts(counts: np.ndarray) -> np.ndarray:
     """Share of itself that an n-gram seen 0, 1, 2... times keeps, from the numbers of n-grams seen 1, 2... times.
 
@@ -129,6 +147,8 @@ class Block:
             self.grams.append(pair_hashes(history, self.grams[0]))
         self.found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.counted: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        self.known_shared: dict[int, np.ndarray] = {}
+        self.scored: dict[int, np.ndarray] = {}
         self.answers: dict[int, list[tuple[int, bytes]]] = {}
         for a in answers.select(["level", "part", "answer"]).to_pylist() if answers else []:
             self.answers.setdefault(a["level"], []).append((a["part"], a["answer"]))
@@ -140,7 +160,7 @@ class Block:
                 keys, place = np.unique(self.words, return_inverse=True)
                 place = place[self.tokens]
             elif level > 1:
-                keys, place = np.unique(self.grams[level - 1], return_inverse=True)
+                keys, place = distinct_hashes(self.grams[level - 1])
             else:
                 # A history is the shorter n-gram that ends one token earlier.
                 keys, place = self.distinct(-level - 1)
@@ -169,14 +189,15 @@ class Block:
 
     def shared(self, level: int) -> np.ndarray:
         """Which distinct keys of a level other blocks may have too."""
-        position = self.positions(level)
-        if abs(level) < 3:
-            return np.ones(len(position), bool)
-        shorter = abs(level) - 1
-        known = ~self.counts(shorter)[2][self.distinct(shorter)[1]]
-        before = np.roll(known, 1)
-        before[self.starts] = True
-        return (before & known if level > 0 else before)[position]
+        if level not in self.known_shared:
+            position, shorter = self.positions(level), abs(level) - 1
+            if shorter < 2:
+                return np.ones(len(position), bool)
+            known = ~self.counts(shorter)[2][self.distinct(shorter)[1]]
+            before = np.roll(known, 1)
+            before[self.starts] = True
+            self.known_shared[level] = (before & known if level > 0 else before)[position]
+        return self.known_shared[level]
 
     def counts(self, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count of each distinct n-gram, whether this block speaks for it, and whether no other block has it."""
@@ -210,15 +231,19 @@ class Block:
 
     def probabilities(self, order: int, counts: dict[int, Counts]) -> np.ndarray:
         """P(token | the ``order`` - 1 tokens before it) at each position."""
-        known = counts.get(order, NOTHING)
-        seen = self.counts(order)[0][self.distinct(order)[1]]
-        if order == 1:
-            unknown = max(known.of_counts[0], 1) / (known.tokens + 1)
-            r = np.arange(1, TRUSTED + 1)
-            total = known.tokens - (known.of_counts[:TRUSTED] * r * (1 - known.kept[1 : TRUSTED + 1])).sum()
-            return np.where(seen > 0, (1 - unknown) * known.discounted(seen) / max(total, 1e-9), unknown)
-        total, backoff = self.weights(order, counts)[self.distinct(-order)[1]].T
-        return np.where(seen > 0, known.discounted(seen) / total, backoff * self.probabilities(order - 1, counts))
+        if order not in self.scored:
+            known = counts.get(order, NOTHING)
+            seen = self.counts(order)[0][self.distinct(order)[1]]
+            if order == 1:
+                unknown = max(known.of_counts[0], 1) / (known.tokens + 1)
+                r = np.arange(1, TRUSTED + 1)
+                total = known.tokens - (known.of_counts[:TRUSTED] * r * (1 - known.kept[1 : TRUSTED + 1])).sum()
+                found = np.where(seen > 0, (1 - unknown) * known.discounted(seen) / max(total, 1e-9), unknown)
+            else:
+                total, backoff = self.weights(order, counts)[self.distinct(-order)[1]].T
+                found = np.where(seen > 0, known.discounted(seen) / total, backoff * self.probabilities(order - 1, counts))
+            self.scored[order] = found
+        return self.scored[order]
 
 
 def _requests(level: int, block: int, keys: np.ndarray, amounts: np.ndarray, parts: int) -> Iterator[dict]:

@@ -46,6 +46,15 @@ def test_katz_scores_follow_the_formula_and_sum_to_one(spark):
         assert sum(_katz(learned, history, w) for w in vocabulary) == pytest.approx(1)
 
 
+def test_distinct_hashes_equal_sorting():
+    draw = katz.np.random.default_rng(1)
+    for hashes in (draw.integers(0, 1 << 63, 5000), draw.integers(0, 9, 5000), draw.integers(0, 5000, 5000), [], [7]):
+        # Only the last rows differ in their leading bits.
+        hashes = katz.np.array([*hashes, *(x * 2**44 for x in range(50))], katz.np.uint64)
+        for mine, plain in zip(katz.distinct_hashes(hashes), katz.np.unique(hashes, return_inverse=True)):
+            assert (mine == plain).all()
+
+
 def test_katz_scores_of_odd_tables(spark):
     schema = "doc_id long, text string, learn boolean"
     assert katz.score_texts(spark.createDataFrame([], schema)).count() == 0
