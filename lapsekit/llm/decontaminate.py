@@ -11,13 +11,14 @@ sequences of the item's question and of its answer.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm.common import pieces, plain_words, texts
+from lapsekit.llm.common import pieces, plain_words, stored, texts
 from lapsekit.sources.tables import read_table
 
 K1, B = 1.2, 0.75
@@ -41,10 +42,21 @@ def sequences(tokens: list[bytes]) -> set[tuple[bytes, ...]]:
     return set(zip(*(tokens[k:] for k in range(size)))) if size else set()
 
 
+class Collection(NamedTuple):
+    """What BM25 weights depend on besides an item's own words, taken over all items."""
+
+    items: int
+    mean_words: float
+    most_words: int
+
+
 class ItemIndex:
-    """BM25 weights of test items, as shares of each item's own score."""
+    """BM25 weights of test items, as shares of each item's own score.
+
+    ``frequencies`` tells for each word of the items how many items of the whole ``collection`` hold it.
+    """
 
-    def __init__(self, items: list[tuple[int, str, str | None]]):
+    def __init__(self, items: list[tuple[int, str, str | None]], frequencies: dict[bytes, int], collection: Collection):
         parsed = [(i, plain_words((q or "").encode()), plain_words((a or "").encode())) for i, q, a in items]
         parsed = sorted((x for x in parsed if x[1] or x[2]), key=lambda x: x[0])
         self.ids = [i for i, _, _ in parsed]
@@ -59,18 +71,16 @@ class ItemIndex:
             counts.append(own)
         lengths = np.array([sum(c.values()) for c in counts], float)
         #: Every run as long as the longest item lies in one passage.
-        self.step = int(max(lengths, default=1))
-        df = np.zeros(len(self.terms))
-        for own in counts:
-            df[list(own)] += 1
-        idf = np.log1p((len(counts) - df + 0.5) / (df + 0.5))
+        self.step = collection.most_words
+        df = np.array([frequencies[word] for word in self.terms], float)
+        idf = np.log1p((collection.items - df + 0.5) / (df + 0.5))
         self.weights = []
         self.per_block = -(-len(counts) // BLOCKS) or 1
         # The last row stands for words outside the index.
         self.maxima = np.zeros((len(self.terms) + 1, BLOCKS), np.float32)
         for k, own in enumerate(counts):
             terms, tf = np.array(list(own)), np.array(list(own.values()), float)
-            weight = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[k] / lengths.mean()))
+            weight = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[k] / collection.mean_words))
             weight /= weight.sum()
             self.weights.append((terms, weight))
             block = k // self.per_block
@@ -133,21 +143,43 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
+def _item_words(items: DataFrame) -> DataFrame:
+    """(index_no, words, length) of each item that has words, ``words`` without repeats."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [plain_words(q) + plain_words(a) for q, a in zip(texts(batch, "question"), texts(batch, "answer"))]
+            columns = [batch.column("index_no"), pa.array([sorted(set(w)) for w in found], pa.list_(pa.binary())), pa.array(map(len, found), pa.int32())]
+            yield pa.record_batch(columns, ["index_no", "words", "length"])
+
+    return items.select("index_no", "question", "answer").mapInArrow(run, "index_no int, words array<binary>, length int").where("length > 0")
+
+
+def find_leaks(documents: DataFrame, items: DataFrame, items_per_index: int = ITEMS_PER_INDEX) -> DataFrame:
     """Rows (doc_id, item_id, score, question_overlap, answer_overlap), one per item and document row.
 
     ``items`` has item_id, question and answer. Items without words and
     documents with null or empty texts give no row. An overlap is null where
-    the item lacks that part. Items are searched in blocks of bounded size, so
-    any number of them fits.
+    the item lacks that part. An index holds about ``items_per_index`` items, so
+    any number of them fits; the weights come from all items, so the result
+    doesn't depend on it.
     """
     rows = items.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "question", "answer").distinct()
-    n_indexes = -(-rows.count() // ITEMS_PER_INDEX) or 1
+    n_indexes = -(-rows.count() // items_per_index) or 1
+    rows = rows.withColumn("index_no", F.pmod(F.xxhash64("item_id"), F.lit(n_indexes)).cast("int"))
+    item_words = stored(_item_words(rows), "item-words")
+    count, mean, most = item_words.agg(F.count("*"), F.avg("length"), F.max("length")).first()
+    collection = Collection(count, mean or 1.0, most or 1)
+    held = item_words.select("index_no", F.explode("words").alias("word"))
+    frequencies = stored(
+        held.groupBy("word").agg(F.count("*").alias("n"), F.collect_set("index_no").alias("indexes")), "word-frequencies"
+    )
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = None
     for number in range(n_indexes):
-        part = rows.where(F.pmod(F.xxhash64("item_id"), F.lit(n_indexes)) == number).collect()
-        index = documents.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in part]))
+        part = [tuple(r) for r in rows.where(F.col("index_no") == number).drop("index_no").collect()]
+        own = {bytes(r.word): r.n for r in frequencies.where(F.array_contains("indexes", number)).select("word", "n").collect()}
+        index = documents.sparkSession.sparkContext.broadcast(ItemIndex(part, own, collection))
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches, "text"):

@@ -179,7 +179,7 @@ def _parsed(data: bytes | memoryview, at: int, proven: bool = False) -> tuple[di
     while head_end < 0:
         window = bytes(data[at : at + size])
         head_end = window.find(b"\r\n\r\n")
-        if head_end < 0 and (size >= 1 << 20 or at + size >= len(data)):
+        if head_end < 0 and at + size >= len(data):
             raise ValueError("no header end")
         size *= 4
     lines = window[:head_end].decode("utf-8", "replace").split("\r\n")

@@ -20,6 +20,8 @@ def test_benchmark_items_in_long_texts(spark):
     table = spark.createDataFrame(items + [(900, None), (901, "")], "item_id long, text string")
     found = decontaminate.find_leaks(docs, decontaminate.split_items(table)).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 7), (2, 3), (7, 3)]
+    several = decontaminate.find_leaks(docs, decontaminate.split_items(table), items_per_index=9).collect()
+    assert sorted(map(tuple, several)) == sorted(map(tuple, found))
     assert decontaminate.find_leaks(docs, decontaminate.split_items(table.limit(0))).count() == 0
     assert decontaminate.find_leaks(docs.limit(0), decontaminate.split_items(table)).count() == 0
 
@@ -106,6 +108,19 @@ def test_archives_survive_damage(spark, tmp_path):
     assert lost[0]["start"] == hit["start"] and lost[-1]["end"] == hit["end"]
 
 
+def test_archives_of_odd_pages(spark, tmp_path):
+    # Made up: a url far longer than real ones.
+    pages = [(1, "http://a/" + "x" * 1_500_000, "long " * 40), (2, None, None), (3, "http://b/", "long " * 40), (4, "", "")]
+    table = spark.createDataFrame([(*p, "clash") for p in pages], "page_id long, url string, html string, digest string")
+    marked = warc.mark_duplicates(table, "page_id", "url", "html")
+    warc.write_archives(marked, str(tmp_path / "some"))
+    found = {int(r.record_id): r for r in warc.read_archives(spark, str(tmp_path / "some")).collect()}
+    assert found.keys() == {1, 2, 3, 4} and not any(r.problem for r in found.values())
+    assert found[1].uri == pages[0][1] and (found[3].record_type, found[3].refers_to) == ("revisit", "1")
+    warc.write_archives(marked.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_one_bad_record_costs_no_other_of_its_member():
     draw = random.Random(1)
     payloads = [draw.randbytes(3000).hex().encode() for _ in range(60)]

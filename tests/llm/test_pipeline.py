@@ -27,3 +27,11 @@ def test_stages_take_empty_tables(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, str(tmp_path)), name)
     assert docs.count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark, tmp_path):
+    a, b = (" ".join(f"{w}{k * k % 97}" for k in range(60)) for w in "ab")
+    rows = [(1, a), (5, a), (5, b), (None, a), (None, b + " more"), (7, ""), (7, ""), (None, None)]
+    docs = spark.createDataFrame([(k, t, "en", "web", 1) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).select("doc_id", "text").collect()
+    assert {tuple(r) for r in kept} == {(1, a), (5, b), (7, ""), (None, None)} and len(kept) == 4
