@@ -1,9 +1,9 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on wording that is typical of toxic
-documents and one on ordinary wording. Each word of a text is a window: it is
-compressed with either dictionary, and the bytes that the toxic one saves are
-its gain. How often each gain occurs in a text, weighed by a logistic model
+Two dictionaries for zstandard are put together from labelled documents, one of
+words that are typical of toxic texts and one of ordinary words. Each word of a
+text is a window: it is compressed with either dictionary, and the bytes that
+the toxic one saves are its gain. How often each gain occurs in a text, weighed by a logistic model
 fitted on other labelled documents, gives the score.
 """
 
@@ -94,16 +94,16 @@ def _features(documents: DataFrame, model: ToxicityModel, scored: bool) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             values = [model.score(t) if scored else model.features(t) for t in texts(batch, "text")]
-            yield batch.drop_columns(["text"]).append_column("value", pa.array(values, pa.float64() if scored else pa.list_(pa.float64())))
+            yield batch.drop_columns(["text"]).append_column("_found", pa.array(values, pa.float64() if scored else pa.list_(pa.float64())))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields if f.name != "text")
-    return documents.mapInArrow(run, f"{fields}, value {'double' if scored else 'array<double>'}")
+    return documents.mapInArrow(run, f"{fields}, _found {'double' if scored else 'array<double>'}")
 
 
 def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel:
     """Fits the model on rows (key, text, toxic), of which it uses ``fit_rows`` at most.
 
-    Rows without a label are left out. Without toxic or ordinary rows the
+    Rows without a label are left out, and of rows that share a key one is used. Without toxic or ordinary rows the
     dictionaries are empty and every score is near the share of toxic rows,
     which counts as 0 without any labelled row.
     """
@@ -111,7 +111,7 @@ def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel
         labelled.where("toxic is not null").select("key", F.xxhash64("key").alias("order")).distinct().orderBy("order").limit(fit_rows)
     )
     rows = stored(
-        labelled.join(chosen, "key").select("text", F.col("toxic").cast("int").alias("toxic"), (F.col("order") % 2 == 0).alias("first")),
+        labelled.where("toxic is not null").join(chosen, "key").dropDuplicates(["key"]).select("text", F.col("toxic").cast("int").alias("toxic"), (F.col("order") % 2 == 0).alias("first")),
         "labelled-texts",
     )
 
@@ -140,15 +140,18 @@ def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel
     known = _features(rows.where("not first").select("toxic", "text"), model, scored=False).toArrow()
     y = known.column("toxic").to_numpy().astype(float)
     if len(y):
-        model.weights = fit_logistic(np.array(known.column("value").to_pylist()), y)
+        model.weights = fit_logistic(np.array(known.column("_found").to_pylist()), y)
     else:
         model.weights = np.append(np.zeros(len(model.features(b"")) - 1), -30.0)
     return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Replaces ``text`` by ``score``, from 0 to 1; null texts count as empty."""
-    return _features(documents, model, scored=True).withColumnRenamed("value", "score")
+    """Replaces ``text`` by ``score``, from 0 to 1; null texts count as empty.
+
+    Other columns stay, but for one that is named ``score`` already. Rows that repeat are scored alike.
+    """
+    return _features(documents.drop("score"), model, scored=True).withColumnRenamed("_found", "score")
 
 
 def held_out(doc_id: str) -> Column:

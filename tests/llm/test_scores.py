@@ -79,8 +79,10 @@ def test_toxicity_on_held_out_texts(spark):
     rows = [(k, text(k, k % 4 == 0), int(k % 4 == 0)) for k in range(800)]
     model = toxicity.fit_toxicity(spark.createDataFrame(rows[:600], "key long, text string, toxic int"))
     assert all((model.score(t.encode()) >= toxicity.THRESHOLD) == bool(y) for _, t, y in rows[600:])
-    scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string"), model).collect()
-    assert len(scored) == len(ODD) and all(0 <= r.score < toxicity.THRESHOLD for r in scored)
+    scored = toxicity.score_toxicity(
+        spark.createDataFrame([(k, t, "clash", k) for k, t in enumerate(ODD)], "doc_id long, text string, score string, value long"), model
+    ).collect()
+    assert len(scored) == len(ODD) and all(0 <= r.score < toxicity.THRESHOLD and r.value == r.doc_id for r in scored)
 
 
 def test_toxicity_without_labels(spark):
