@@ -12,13 +12,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsekit.models.nearest import nearest_rows
 from lapsekit.operators.ranking import value_positions
+from lapsekit.sources.workdir import checkpoint_root
 
 LABEL = "is_churned"
 SEED = 42
@@ -91,47 +90,14 @@ def assign_folds(rows: DataFrame, key: Column, folds: int = FOLDS, seed: int = S
     return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(folds)).cast("int")).drop("_rank")
 
 
-def _neighbours_udf(minority: Broadcast, k: int):
-    """A ``mapInPandas`` function giving each row its ``k`` nearest minority rows.
-
-    Distances are computed in chunks of rows against the whole (broadcast)
-    minority matrix, so memory stays near 2^24 distances per chunk. Ties in
-    distance go to the smaller row index; a row is never its own neighbour.
-    """
-
-    def nearest(batches):
-        matrix = np.vstack(minority.value["features"].to_numpy()).astype(float)
-        ids = minority.value["_idx"].to_numpy().astype(np.int64)
-        norms = (matrix**2).sum(axis=1)
-        chunk = max(1, (1 << 24) // max(1, len(ids)))
-        for pdf in batches:
-            own_all = pdf["_idx"].to_numpy().astype(np.int64)
-            x_all = np.vstack(pdf["features"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, matrix.shape[1]))
-            out_ids, out_nbrs = [], []
-            for start in range(0, len(own_all), chunk):
-                x = x_all[start : start + chunk]
-                own = own_all[start : start + chunk]
-                d = (x**2).sum(axis=1)[:, None] + norms[None, :] - 2.0 * x @ matrix.T
-                d[np.arange(len(own)), np.searchsorted(ids, own)] = np.inf
-                for row, dist in zip(own, d):
-                    near = np.flatnonzero(dist <= np.partition(dist, k - 1)[k - 1])
-                    order = near[np.lexsort((ids[near], dist[near]))[:k]]
-                    out_ids.append(int(row))
-                    out_nbrs.append(ids[order].tolist())
-            yield pd.DataFrame({"_idx": pd.Series(out_ids, dtype="int64"), "_nbrs": pd.Series(out_nbrs, dtype=object)})
-
-    return nearest
-
-
 def smote(train: DataFrame, features: str = "features", seed: int = SEED, k: int = SMOTE_NEIGHBOURS) -> DataFrame:
     """Oversamples the minority class to the majority's size (SMOTE).
 
     Applies when the positive share is below 0.3 or above 0.7 and the
     minority has at least 6 rows. Each synthetic row is ``x + u (y - x)``
     with ``x`` a minority row, ``y`` one of its ``min(k, m - 1)`` nearest
-    minority rows and ``u`` in [0, 1]. Neighbours are exact: each task searches
-    its own batch of rows against the whole minority, which ``fit_sample``
-    bounds. Input: ``customer_id``, ``is_churned``, ``features``
+    minority rows and ``u`` in [0, 1]. Neighbours are exact, however many rows
+    the minority has. Input: ``customer_id``, ``is_churned``, ``features``
     (array<double>); output adds ``synthetic`` and ``row_key``, which no two
     customers or synthetic rows share.
     """
@@ -147,13 +113,12 @@ def smote(train: DataFrame, features: str = "features", seed: int = SEED, k: int
         return base
     kk = min(k, m - 1)
     spark = train.sparkSession
+    checkpoint_root(spark)
     minority = hash_ranks(train.where(F.col(LABEL) == minority_label), F.col("customer_id"), seed).withColumnRenamed(
         "_rank", "_idx"
     ).select("_idx", features)
-    local = minority.toPandas().sort_values("_idx").reset_index(drop=True)
-    shared = spark.sparkContext.broadcast(local)
-    nearest = _neighbours_udf(shared, kk)
-    nbrs = minority.mapInPandas(nearest, "_idx long, _nbrs array<long>")
+    minority = minority.checkpoint()
+    nbrs = nearest_rows(minority.select(F.col("_idx").alias("id"), F.col(features).alias("features")), kk).toDF("_idx", "_nbrs")
     draws = spark.range(majority - m).select(
         F.col("id").alias("_s"),
     ).withColumn("_x", F.floor(_uniform(F.lit(seed), F.col("_s"), F.lit(1)) * m).cast("long")).withColumn(
