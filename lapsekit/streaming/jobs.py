@@ -1,11 +1,10 @@
-"""Streaming versions of the RFM feature job and the run-status job.
-
-Each job reads its table as a file stream, keeps per-key aggregates in
-Spark's checkpointed state store and, on every micro-batch, replaces a
-Parquet result table through ``foreachBatch``. Writing the full aggregate
-(``complete`` mode) makes each batch idempotent: a batch replayed after a
-failure rewrites the same table, so rows are neither lost nor counted twice,
-and a restarted query resumes from its checkpoint.
+"""Streaming versions of the RFM feature job, the run-status job and the churn events.
+
+Each job reads its table as a file stream and keeps per-key aggregates in
+Spark's checkpointed state store. A micro-batch writes only the keys that it
+changed, under its own number: a batch replayed after a failure adds nothing,
+so rows are neither lost nor counted twice, and a restarted query resumes from
+its checkpoint.
 """
 
 from __future__ import annotations
@@ -19,26 +18,18 @@ from lapsekit.functions import days_between, exact_money
 from lapsekit.operators import runs
 from lapsekit.operators.cleaning import clean_transactions
 from lapsekit.sources.workdir import checkpoint_root
+from lapsekit.streaming.churn_events import active_spells, churn_events
+from lapsekit.streaming.results import LatestRows
 
 
-def _replace_table(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def _run_to_end(stream: DataFrame, path: str, checkpoint: str) -> None:
-    query = (
-        stream.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(path))
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
+def run_to_end(stream: DataFrame, results: LatestRows, checkpoint: str) -> DataFrame:
+    """Applies all rows that wait in the stream; returns the current row of every key."""
+    query = stream.writeStream.outputMode("update").foreachBatch(results.write).option("checkpointLocation", checkpoint).start()
     try:
         query.processAllAvailable()
     finally:
         query.stop()
+    return results.read()
 
 
 def _file_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
@@ -49,9 +40,10 @@ def _file_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return stream.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def _stream_folder(spark: SparkSession, job: str, folder: str) -> str:
-    """Where a job keeps its result and checkpoint for an input folder, so that a later call resumes."""
-    return f"{checkpoint_root(spark)}/lapsekit/{job}/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:16]}"
+def _follow(spark: SparkSession, job: str, folder: str, state: DataFrame, key: str) -> DataFrame:
+    """Current rows of a job, whose result and checkpoint stay in a folder for its input, so that a later call resumes."""
+    root = f"{checkpoint_root(spark)}/lapsekit/streams/{job}/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    return run_to_end(state, LatestRows(spark, f"{root}/results", [key]), f"{root}/checkpoint")
 
 
 def rfm_state(purchases: DataFrame) -> DataFrame:
@@ -89,15 +81,21 @@ def rfm_from_state(state: DataFrame) -> DataFrame:
 def streaming_customer_features(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """RFM features maintained from the purchase files read as a stream."""
     stream = _file_stream(spark, folder, "purchases", files_per_batch)
-    root = _stream_folder(spark, "streaming_customer_features", folder)
-    _run_to_end(rfm_state(stream), f"{root}/state_table", f"{root}/checkpoint")
-    return rfm_from_state(spark.read.parquet(f"{root}/state_table"))
+    return rfm_from_state(_follow(spark, "customer_features", folder, rfm_state(stream), "customer_id"))
 
 
 def streaming_run_status(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Current run status per upload maintained from status events read as a stream."""
     stream = _file_stream(spark, folder, "run_events", files_per_batch)
     state = stream.groupBy("upload_id").agg(*runs.status_aggregates())
-    root = _stream_folder(spark, "streaming_run_status", folder)
-    _run_to_end(state, f"{root}/state_table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/state_table").select(*runs.status_columns())
+    return _follow(spark, "run_status", folder, state, "upload_id").select(*runs.status_columns())
+
+
+def streaming_churn_events(spark: SparkSession, folder: str, files_per_batch: int = 1, threshold: int = 60) -> DataFrame:
+    """Customers gained, lost and won back so far, from the purchase files read as a stream.
+
+    Late purchases correct earlier events, and repeated ones add none.
+    """
+    stream = _file_stream(spark, folder, "purchases", files_per_batch)
+    spells = _follow(spark, f"churn_events_{threshold}", folder, active_spells(stream, threshold), "customer_id")
+    return churn_events(spells, threshold)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from lapsekit.operators import runs
+from lapsekit.sources.versions import VersionedStore
 from lapsekit.streaming import jobs
+from lapsekit.streaming.churn_events import active_spells, churn_events
+from lapsekit.streaming.results import LatestRows
 
 
 def test_stream_state_survives_restart(spark):
@@ -22,25 +25,55 @@ def test_stream_state_survives_restart(spark):
 
     def run_once():
         stream = spark.readStream.schema(first.schema).option("recursiveFileLookup", "true").parquet(src)
-        query = (
-            jobs.rfm_state(stream).writeStream.outputMode("complete")
-            .foreachBatch(jobs._replace_table(f"{out}/table"))
-            .option("checkpointLocation", f"{out}/checkpoint")
-            .start()
-        )
-        query.processAllAvailable()
-        query.stop()
+        return jobs.run_to_end(jobs.rfm_state(stream), LatestRows(spark, f"{out}/table", ["customer_id"]), f"{out}/checkpoint")
 
     run_once()
     second = spark.createDataFrame([("a", datetime(2024, 1, 3), 2.0, "x")], schema)
     second.write.parquet(os.path.join(src, "batch=2"))
     run_once()
-    run_once()
-    state = {r["customer_id"]: r for r in spark.read.parquet(f"{out}/table").collect()}
+    state = {r["customer_id"]: r for r in run_once().collect()}
     assert state["a"]["n"] == 2 and float(state["a"]["total_dec"]) == 12.0
     assert state["b"]["n"] == 1
 
 
+def test_late_purchases_correct_churn_events(spark):
+    src, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    schema = "customer_id string, transaction_date timestamp_ntz, amount double, product_name string"
+    day = lambda n: datetime(2024, 1, 1) + timedelta(days=n)
+
+    def after(number, *visits):
+        """Events by customer once these made-up purchases have arrived too."""
+        rows = spark.createDataFrame([(c, day(n), 1.0, "x") for c, n in visits], schema)
+        rows.write.parquet(f"{src}/batch={number}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        spells = jobs.run_to_end(active_spells(stream), LatestRows(spark, f"{out}/table", ["customer_id"]), f"{out}/checkpoint")
+        found = {}
+        for r in churn_events(spells).orderBy("event_time", "event").collect():
+            found.setdefault(r.customer_id, []).append((r.event, (r.event_time - day(0)).days, r.last_purchase and (r.last_purchase - day(0)).days))
+        return found
+
+    assert after(1, ("a", 0), ("a", 30), ("b", 90)) == {"a": [("new", 0, None)], "b": [("new", 90, None)]}
+    # "a" is lost once the clock passes day 91, though only "b" buys.
+    assert after(2, ("b", 91)) == {"a": [("new", 0, None), ("churned", 91, 30)], "b": [("new", 90, None)]}
+    # Bought again at that very moment: lost and won back. A repeated purchase adds nothing.
+    assert after(3, ("a", 91), ("a", 30))["a"] == [("new", 0, None), ("churned", 91, 30), ("won_back", 91, 30)]
+    # A late purchase shows that the customer had never left, and an earlier one moves the start.
+    assert after(4, ("a", 60), ("a", -5))["a"] == [("new", -5, None)]
+
+
+def test_newest_rows_outlast_merged_batches(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = LatestRows(spark, out, ["k"], merge_every=3)
+    expected = {}
+    for batch in range(8):
+        rows = [(batch % 4, batch), (100 + batch, batch)]
+        expected |= dict(rows)
+        for _ in range(2):
+            table.write(spark.createDataFrame(rows, "k long, v long"), batch)
+        assert {r.k: r.v for r in table.read().collect()} == expected
+    assert len(VersionedStore(spark, out).parts("rows")) == 3
+
+
 def test_run_status_ignores_order_and_duplicates(spark):
     rows = [
         (1, datetime(2025, 1, 1, 10), "running", 0, "loading_data", None, datetime(2025, 1, 1, 10)),
