@@ -1,18 +1,22 @@
-"""Scoring new customers with the models of an earlier run."""
+"""Scoring with the models of an earlier run: new customers, and known ones after new purchases."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsekit.models.training import FamilySettings
+from lapsekit.operators import cleaning, features as fx
 from lapsekit.plans.churn_run import run_root
-from lapsekit.plans.modeling import stored_run, trained_run
+from lapsekit.plans.modeling import SETTINGS, TrainedRun, fingerprint, stored_run, trained_run
 from lapsekit.plans.uploads import upload_customer_features
-from lapsekit.reports.tiers import with_risk_tier
+from lapsekit.reports.tiers import TIERS, with_risk_tier
 from lapsekit.sources.runstore import read_run, write_run
 from lapsekit.sources.tables import read_table
 
 DEFAULT_THRESHOLD = 60
+#: Days before the latest purchase after which rows count as newly loaded.
+NEW_DAYS = 30
 
 
 def score_uploaded_customers(spark: SparkSession, folder: str, run_id: str) -> DataFrame:
@@ -41,3 +45,54 @@ def score_uploads(spark: SparkSession, folder: str) -> DataFrame:
     trained = trained_run(spark, folder)
     trained.leaderboard()
     return score_uploaded_customers(spark, folder, trained.run_id)
+
+
+def rescore(known: DataFrame, added: DataFrame, models_id: str, run_id: str) -> DataFrame:
+    """Scores customers by their ``known`` purchases, and again with the ``added`` ones.
+
+    The stored champion of ``models_id`` gives both scores; nothing is fitted,
+    and an unknown id is an error. Stores under ``run_id`` the table
+    ``rescored``, which is returned, and ``newly_high_risk``, the customers
+    that were not at high risk before. ``movement`` is riskier, safer or same
+    by tier, and new for customers without known purchases.
+    """
+    spark = known.sparkSession
+    run = stored_run(spark, models_id)
+    features = fx.feature_matrix(known.unionByName(added))
+    now = with_risk_tier(run.score(features)).join(features.select("customer_id", "days_since_last_purchase"), "customer_id")
+    before = with_risk_tier(run.score(fx.feature_matrix(known))).select(
+        "customer_id", F.col("churn_probability").alias("previous_probability"), F.col("risk_tier").alias("previous_tier")
+    )
+    bought = added.groupBy("customer_id").agg(F.count("*").alias("new_purchases"))
+    level = lambda tier: F.array_position(F.array(*[F.lit(t) for t in TIERS]), F.col(tier))
+    rise = level("risk_tier") - level("previous_tier")
+    rescored = (
+        now.join(before, "customer_id", "left")
+        .join(bought, "customer_id", "left")
+        .select(
+            "customer_id", F.coalesce("new_purchases", F.lit(0)).alias("new_purchases"), "days_since_last_purchase",
+            "previous_probability", "churn_probability", "previous_tier", "risk_tier",
+            F.when(rise.isNull(), "new").when(rise > 0, "riskier").when(rise < 0, "safer").otherwise("same").alias("movement"),
+        )
+    )
+    root = run_root(spark)
+    write_run({"rescored": rescored}, root, run_id)
+    stored = read_run(spark, root, "rescored", run_id).drop("run_id")
+    write_run({"newly_high_risk": stored.where("risk_tier = 'high' and movement in ('riskier', 'new')")}, root, run_id)
+    return stored
+
+
+def rescore_after_loading(purchases: DataFrame, run_id: str, new_days: int = NEW_DAYS, settings: FamilySettings = SETTINGS) -> DataFrame:
+    """Trains on purchases that were loaded up to ``new_days`` before the latest one, and rescores with all of them."""
+    tx = cleaning.clean_transactions(purchases, keep=("ingested_at",))
+    loaded = F.col("ingested_at") <= tx.select(F.max("date")).scalar() - F.make_dt_interval(F.lit(new_days))
+    known, added = (tx.where(rows).drop("ingested_at") for rows in (loaded, ~loaded))
+    labelled = lambda: fx.training_table(fx.feature_matrix(known), fx.churn_labels(known, DEFAULT_THRESHOLD))
+    trained = TrainedRun(tx.sparkSession, fingerprint(known, DEFAULT_THRESHOLD, settings), labelled, settings=settings)
+    trained.leaderboard()
+    return rescore(known, added, trained.run_id, run_id)
+
+
+def rescoring_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Who moved between risk tiers through the purchases loaded last."""
+    return rescore_after_loading(read_table(spark, folder, "purchases"), "rescored")

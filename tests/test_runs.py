@@ -102,3 +102,31 @@ def test_snapshot_features_equal_those_of_known_purchases(spark, purchases):
     assert {r.customer_id: tuple(r) for r in plain.collect()} == {c: tuple(r)[:-1] for c, r in found.items()}
     later = {r.customer_id for r in tx.where("date > timestamp_ntz '2025-08-01' and date <= timestamp_ntz '2025-09-30'").collect()}
     assert {c for c, r in found.items() if not r.is_churned} == later & found.keys()
+
+
+def test_rescoring_moves_only_customers_with_other_features(spark, purchases):
+    tx = purchases.toDF("customer_id", "transaction_date", "amount", "product_name")
+    latest = tx.agg(F.max("transaction_date")).first()[0]
+    limit = latest - datetime.timedelta(days=30)
+    late = (F.col("customer_id") == "c01") & (F.month("transaction_date") == 3)
+    # Loaded when bought, but for some old purchases that came last and a customer with late ones only.
+    loaded = tx.withColumn("ingested_at", F.when(late | (F.col("customer_id") == "c02"), F.lit(latest).cast("timestamp_ntz")).otherwise(F.col("transaction_date")))
+    rows = {r.customer_id: r for r in scoring.rescore_after_loading(loaded, "again", settings=SMALL).collect()}
+    new = {r.customer_id: r["count"] for r in loaded.where(F.col("ingested_at") > F.lit(limit).cast("timestamp_ntz")).groupBy("customer_id").count().collect()}
+    assert {c: r.new_purchases for c, r in rows.items()} == {c: new.get(c, 0) for c in rows} and len(rows) == 90
+    assert rows["c02"].movement == "new" and rows["c02"].previous_tier is None and rows["c02"].previous_probability is None
+    tiers = ("low", "medium", "high")
+    for r in rows.values():
+        if r.movement != "new":
+            step = tiers.index(r.risk_tier) - tiers.index(r.previous_tier)
+            assert r.movement == ("same" if step == 0 else "riskier" if step > 0 else "safer")
+    listed = read_run(spark, churn_run.run_root(spark), "newly_high_risk", "again").collect()
+    assert {r.customer_id for r in listed} == {c for c, r in rows.items() if r.risk_tier == "high" and r.previous_tier != "high"}
+
+    # Without new purchases both scores are the same.
+    known = loaded.where(F.col("ingested_at") <= F.lit(limit).cast("timestamp_ntz")).drop("ingested_at").toDF("customer_id", "date", "amount", "product")
+    run_id = modeling.fingerprint(known, scoring.DEFAULT_THRESHOLD, SMALL)
+    unchanged = scoring.rescore(known, known.limit(0), run_id, "unchanged").collect()
+    assert all(r.churn_probability == r.previous_probability and r.movement == "same" for r in unchanged)
+    with pytest.raises(LookupError, match="nobody"):
+        scoring.rescore(known, known, "nobody", "never")
