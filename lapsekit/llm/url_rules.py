@@ -34,6 +34,8 @@ WRITTEN_RULES = (
 )
 
 BLOCKED = "verdict:block"
+#: How clearly a token has to raise the share of blocked urls to be combined with others.
+DEVIATIONS = 3.0
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -87,17 +89,20 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
 def frequent_tokens(labelled: DataFrame, min_support: float) -> dict[str, str]:
     """Tokens that can be in a rule, each with the token that stands for it.
 
-    Rows are (tokens, blocked). A token under the minimum support among blocked
-    urls is in no rule. Tokens that occur in just the same urls have the same
-    rules, so one stands for all of them. There are at most as many as an
-    average url has tokens, divided by ``min_support``.
+    Rows are (tokens, blocked), where ``blocked`` is null for urls to be judged.
+    A token under the minimum support among blocked urls is in no rule, and a
+    rule with a token that no url to be judged has would never be used. Tokens
+    that occur in just the same labelled urls have the same rules, so one
+    stands for all of them. There are at most as many as an average url has
+    tokens, divided by ``min_support``.
     """
-    total = labelled.count()
+    total = labelled.where("blocked is not null").count()
     # Equal sums of row hashes mean the same rows.
     found = (
-        labelled.select("blocked", F.xxhash64("tokens").cast("decimal(20,0)").alias("mark"), F.explode("tokens").alias("token"))
+        labelled.select("blocked", F.when(F.col("blocked").isNotNull(), F.xxhash64("tokens").cast("decimal(20,0)")).alias("mark"), F.explode("tokens").alias("token"))
         .groupBy("token")
-        .agg(F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n"), F.sum("mark").alias("mark"))
+        .agg(F.count_if("blocked").alias("n_blocked"), F.count("blocked").alias("n"), F.sum("mark").alias("mark"), F.count("*").alias("n_all"))
+        .where("n_all > n")
         .where(F.col("n_blocked") >= min_support * total)
         .where("n_blocked > 0")
         .orderBy("token")
@@ -116,6 +121,38 @@ def reduced(tokens: Column, frequent: dict[str, str]) -> Column:
     return F.array_sort(F.array_distinct(F.transform(kept, lambda x: F.element_at(names, x))))
 
 
+def telling_tokens(labelled: DataFrame, min_support: float, deviations: float = DEVIATIONS) -> tuple[dict[str, float], list[str]]:
+    """Tokens that block a url alone, with their support, and others that can make a rule more certain.
+
+    A token whose urls are all blocked is a rule that no longer one can beat.
+    Another token is kept if it raises the share of blocked urls, among all
+    urls or among those with some other token, by more than ``deviations``
+    standard deviations of what chance would give. The rest, such as optional
+    query keys that say nothing about a verdict, would only multiply the
+    combinations.
+    """
+    sets = labelled.groupBy("tokens").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
+    everywhere = F.array_append("tokens", F.lit(""))
+    pairs = (
+        sets.select("n", "n_blocked", "tokens", F.explode("tokens").alias("token"))
+        .select("n", "n_blocked", "token", F.explode(everywhere).alias("among"))
+        .groupBy("among", "token")
+        .agg(F.sum("n").alias("n"), F.sum("n_blocked").alias("n_blocked"))
+    )
+    total = labelled.agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
+    alone = pairs.where("among = ''").select("token", "n", "n_blocked")
+    groups = total.select(F.lit("").alias("among"), "*").union(alone)
+    share = groups.select("among", F.try_divide("n_blocked", "n").alias("share"))
+    least = F.lit(min_support) * total.select("n").scalar()
+    chance = F.sqrt(F.try_divide(F.col("share") * (1 - F.col("share")), F.col("n")))
+    helpful = pairs.where(F.col("n_blocked") >= least).join(share, "among").where(F.try_divide("n_blocked", "n") > F.col("share") + deviations * chance)
+    certain = {
+        r.token: r.support
+        for r in alone.where((F.col("n_blocked") == F.col("n")) & (F.col("n") >= least)).select("token", F.try_divide("n", total.select("n").scalar()).alias("support")).collect()
+    }
+    return certain, sorted(r.token for r in helpful.select("token").distinct().collect() if r.token not in certain)
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8) -> DataFrame:
     """Mines blocking rules from rows of (tokens, blocked).
 
@@ -123,18 +160,16 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence:
     ``needed`` is blocked. Rules that only add tokens to another rule without
     higher confidence are left out. Both bounds are shares, so the number of
     rules depends on how many frequent tokens urls have, not on how many urls
-    there are. No labelled rows or no blocked ones give no rules.
+    there are. No labelled rows or no blocked ones give no rules. Combinations
+    are of :func:`telling_tokens` only.
     """
-    baskets = labelled.select(
-        F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens")).alias("items")
-    )
+    certain, telling = telling_tokens(labelled, min_support)
+    tokens = F.array_intersect("tokens", F.array(*[F.lit(t) for t in telling]).cast("array<string>"))
+    baskets = labelled.select(F.when(F.col("blocked"), F.array_append(tokens, F.lit(BLOCKED))).otherwise(tokens).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = stored(
-        model.associationRules.where(F.col("consequent")[0] == BLOCKED).select(
-            F.array_sort("antecedent").alias("needed"), "confidence", "support"
-        ),
-        "url-rules",
-    )
+    alone = labelled.sparkSession.createDataFrame([([t], 1.0, s) for t, s in certain.items()], "needed array<string>, confidence double, support double")
+    mined = model.associationRules.where(F.col("consequent")[0] == BLOCKED)
+    rules = stored(mined.select(F.array_sort("antecedent").alias("needed"), "confidence", "support").unionByName(alone), "url-rules")
     # Each rule looks up its own subsets by equality.
     shorter = rules.select(F.col("needed").alias("less"), F.col("confidence").alias("less_confidence"))
     subsets = F.aggregate(
@@ -194,9 +229,9 @@ def judge_urls(
         .otherwise(F.array().cast("array<string>"))
         .alias("tokens"),
     )
-    known = lambda: rows.where("fit is not null").select("tokens", (F.col("fit.verdict") == "block").alias("blocked"))
-    rows = rows.withColumn("tokens", reduced(F.col("tokens"), frequent_tokens(known(), min_support)))
-    labelled = known()
+    verdicts = lambda: rows.select("tokens", (F.col("fit.verdict") == "block").alias("blocked"))
+    rows = rows.withColumn("tokens", reduced(F.col("tokens"), frequent_tokens(verdicts(), min_support)))
+    labelled = verdicts().where("blocked is not null")
     mined = match_rules(rows.where("fit is null"), mine_rules(labelled, min_support, min_confidence))
     return rows.join(mined.withColumn("mined", F.lit(True)), "tokens", "left").select(
         id_col,
