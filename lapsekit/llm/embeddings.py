@@ -21,7 +21,12 @@ from lapsekit.llm.common import stored
 from lapsekit.llm.components import components
 from lapsekit.sources.tables import read_table
 
-TABLES, PART_BITS = 16, 12
+#: Hash tables are doubled from the first number on, up to the second, until similar vectors meet surely enough.
+FEWEST_TABLES, MOST_TABLES = 16, 128
+#: Wanted share of pairs at the least cosine that meet in a table.
+MEETING = 0.95
+#: Bits of a table's keys at least, and the vectors that a key should have at most on average.
+LEAST_BITS, KEY_ROWS = 12, 64
 #: Rows that the rotations are learned from at most; every row is coded and searched.
 FIT_ROWS = 20_000
 #: Vectors of one bucket that a task compares with as many others.
@@ -49,6 +54,31 @@ def learn_rotations(sample: np.ndarray, bits: int, rounds: int = 30, seed: int =
     return mean, np.hstack(parts)[:, :bits]
 
 
+def meeting_share(sample: np.ndarray, least: float, mean: np.ndarray, projection: np.ndarray, bits: int, seed: int = 11) -> float:
+    """Share of pairs with a cosine of ``least`` that meet in a table.
+
+    Each vector of the sample is paired with one that is turned away from it in a random direction.
+    """
+    rng = np.random.default_rng(seed)
+    away = rng.standard_normal(sample.shape)
+    away -= (away * sample).sum(axis=1, keepdims=True) * sample
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    other = least * sample + np.sqrt(1 - least * least) * away
+    equal = ((sample - mean) @ projection >= 0) == ((other - mean) @ projection >= 0)
+    return float(equal.reshape(len(sample), -1, bits).all(axis=2).any(axis=1).mean())
+
+
+def fitted_codes(sample: np.ndarray, rows: int, least: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """(mean, projection, bits): rotations for as many tables as ``least`` needs, with keys for ``rows`` vectors."""
+    bits = min(max(LEAST_BITS, int(np.ceil(np.log2(max(rows, 1) / KEY_ROWS)))), 30)
+    tables = FEWEST_TABLES
+    while True:
+        mean, projection = learn_rotations(sample, tables * bits)
+        if tables >= MOST_TABLES or meeting_share(sample[:2000], least, mean, projection, bits) >= MEETING:
+            return mean, projection, bits
+        tables *= 2
+
+
 def unit_rows(column: pa.Array, size: int) -> np.ndarray:
     """Lists of numbers as unit vectors of ``size`` components; missing ones count as zero."""
     lengths = np.diff(column.offsets.to_numpy())
@@ -58,17 +88,17 @@ def unit_rows(column: pa.Array, size: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def _coded(vectors: DataFrame, mean: np.ndarray, projection: np.ndarray) -> DataFrame:
+def _coded(vectors: DataFrame, mean: np.ndarray, projection: np.ndarray, part_bits: int) -> DataFrame:
     """Adds ``parts``, the table keys of each vector."""
-    weights = 1 << np.arange(PART_BITS)
+    weights = 1 << np.arange(part_bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = (unit_rows(batch.column("embedding"), len(mean)) - mean) @ projection >= 0
-            keys = (bits.reshape(-1, TABLES, PART_BITS) * weights).sum(axis=2).astype(np.int16)
-            yield batch.append_column("parts", pa.array(list(keys), pa.list_(pa.int16())))
+            keys = (bits.reshape(len(bits), -1, part_bits) * weights).sum(axis=2).astype(np.int32)
+            yield batch.append_column("parts", pa.array(list(keys), pa.list_(pa.int32())))
 
-    return vectors.mapInArrow(run, "class_id long, label string, copies long, embedding array<float>, parts array<short>")
+    return vectors.mapInArrow(run, "class_id long, label string, copies long, embedding array<float>, parts array<int>")
 
 
 def close_pairs(unit: np.ndarray, cell: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -100,7 +130,7 @@ def _link_cells(least: float, size: int):
         side, number = table.column("side").to_numpy(), table.column("table_no")[0].as_py()
         two_blocks = table.column("low").to_numpy() != table.column("high").to_numpy()
         unit = unit_rows(table.column("embedding").chunk(0), size)
-        parts = table.column("parts").chunk(0).flatten().to_numpy().reshape(-1, TABLES)
+        parts = table.column("parts").chunk(0).flatten().to_numpy().reshape(len(ids), -1)
         links = np.zeros(len(ids), np.int64)
         root = np.arange(len(ids))
         pairs = []
@@ -131,7 +161,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, fit_rows: in
     ``component_id`` is the smallest vec_id that links reach. Vectors that are
     null, empty or zero, or hold null or non-finite components, and rows
     without a label are linked with nothing. Shorter vectors are filled up
-    with zeros. The rotations are learned from at most ``fit_rows`` rows.
+    with zeros. The rotations are learned from at most ``fit_rows`` rows, and
+    tables are added until pairs at ``least`` made from these rows meet in one
+    with a share of ``MEETING``, or there are ``MOST_TABLES``.
     """
     numbers = F.col("embedding").cast("array<float>")
     broken = F.exists(numbers, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -152,9 +184,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, fit_rows: in
     if size is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
     sample = classes.orderBy(F.xxhash64("class_id")).limit(fit_rows).select("embedding").toArrow()
-    mean, projection = learn_rotations(unit_rows(sample.column(0).combine_chunks(), size), TABLES * PART_BITS)
+    mean, projection, bits = fitted_codes(unit_rows(sample.column(0).combine_chunks(), size), n_classes, least)
 
-    coded = _coded(classes.select("class_id", "label", "copies", "embedding"), mean, projection)
+    coded = _coded(classes.select("class_id", "label", "copies", "embedding"), mean, projection, bits)
     entries = stored(coded, "codes").select("*", F.posexplode("parts").alias("table_no", "part"))
     bucket = ["label", "table_no", "part"]
     sizes = entries.groupBy(bucket).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
