@@ -7,9 +7,11 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from lapsekit.models import preparation as prep, selection
+from lapsekit.models import boosting, preparation as prep, selection
 from lapsekit.models.training import FAMILIES, FamilySettings, FittedFamily, fit_family
 
 FEATURES = ["f1", "f2", "f3"]
@@ -102,3 +104,33 @@ def test_family_probabilities_and_roundtrip(spark, prepared, family, tmp_path):
     assert np.allclose(scored.sort_values("customer_id")["probability"], again.sort_values("customer_id")["probability"])
     imp = selection.feature_importance(model, spark).toPandas()
     assert imp["importance"].sum() == pytest.approx(1.0) and sorted(imp["rank"]) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000, 200])
+def test_boosted_trees_equal_those_of_mllib_in_few_jobs(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", rows_per_task)
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 20, (600, 3)).astype(float)
+    y = x[:, 0] + x[:, 1] / 2 + rng.normal(0, 4, 600) > 14
+    rows = spark.createDataFrame([(r.tolist(), float(l), 0.7 if l else 1.9) for r, l in zip(x, y)], "features array<double>, label double, weight double").cache()
+    vectors = rows.withColumn("features", array_to_vector("features"))
+    expected = GBTClassifier(maxIter=8, maxDepth=4, maxBins=64, weightCol="weight").fit(vectors)
+
+    spark.sparkContext.setJobGroup(f"boosting {rows_per_task}", "one fit")
+    found = boosting.fit_boosted_trees(rows, 3, 8, 4, 0.1, 64)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting {rows_per_task}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 20  # a job for each level would make more than 32
+
+    scores = lambda model: [r[0] for r in model.transform(vectors).select(vector_to_array("probability")[1]).collect()]
+    assert np.allclose(scores(found), scores(expected), atol=1e-12)
+    assert np.allclose(found.featureImportances.toArray(), expected.featureImportances.toArray())
+
+
+def test_bins_of_summaries_hold_like_numbers_of_rows():
+    values = np.random.default_rng(3).lognormal(size=50_000)
+    limits = boosting.thresholds(values, 64)
+    sizes = np.bincount(np.searchsorted(limits, values))
+    assert len(sizes) == 64 and sizes.min() > 700 and sizes.max() < 860
+    assert boosting.thresholds(np.array([1.0, 3.0, 3.0, 4.0]), 64).tolist() == [2.0, 3.5]
+    assert len(boosting.thresholds(np.ones(5), 64)) == 0
