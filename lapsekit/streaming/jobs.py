@@ -21,6 +21,9 @@ from lapsekit.sources.workdir import checkpoint_root
 from lapsekit.streaming.churn_events import active_spells, churn_events
 from lapsekit.streaming.results import LatestRows
 
+#: Bytes of waiting files that one batch reads.
+BATCH_SIZE = 1 << 30
+
 
 def run_to_end(stream: DataFrame, results: LatestRows, checkpoint: str) -> DataFrame:
     """Applies all rows that wait in the stream; returns the current row of every key."""
@@ -32,10 +35,14 @@ def run_to_end(stream: DataFrame, results: LatestRows, checkpoint: str) -> DataF
     return results.read()
 
 
-def _file_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """The table ``name``, one file or a folder of files, as a stream with a bounded number of files per batch."""
+def _file_stream(spark: SparkSession, folder: str, name: str, batch_size: int) -> DataFrame:
+    """The table ``name``, one file or a folder of files, as a stream whose batches take files of about that size together.
+
+    Every batch loads and saves state in all partitions, so its cost hardly
+    depends on its rows, and a batch for each small file would take hours.
+    """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", batch_size)
     # The pattern fits this path only; without one, a stream takes folders alone.
     return stream.parquet(f"{path[:-1]}[{path[-1]}]")
 
@@ -78,24 +85,24 @@ def rfm_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def streaming_customer_features(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_customer_features(spark: SparkSession, folder: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """RFM features maintained from the purchase files read as a stream."""
-    stream = _file_stream(spark, folder, "purchases", files_per_batch)
+    stream = _file_stream(spark, folder, "purchases", batch_size)
     return rfm_from_state(_follow(spark, "customer_features", folder, rfm_state(stream), "customer_id"))
 
 
-def streaming_run_status(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_run_status(spark: SparkSession, folder: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Current run status per upload maintained from status events read as a stream."""
-    stream = _file_stream(spark, folder, "run_events", files_per_batch)
+    stream = _file_stream(spark, folder, "run_events", batch_size)
     state = stream.groupBy("upload_id").agg(*runs.status_aggregates())
     return _follow(spark, "run_status", folder, state, "upload_id").select(*runs.status_columns())
 
 
-def streaming_churn_events(spark: SparkSession, folder: str, files_per_batch: int = 1, threshold: int = 60) -> DataFrame:
+def streaming_churn_events(spark: SparkSession, folder: str, batch_size: int = BATCH_SIZE, threshold: int = 60) -> DataFrame:
     """Customers gained, lost and won back so far, from the purchase files read as a stream.
 
     Late purchases correct earlier events, and repeated ones add none.
     """
-    stream = _file_stream(spark, folder, "purchases", files_per_batch)
+    stream = _file_stream(spark, folder, "purchases", batch_size)
     spells = _follow(spark, f"churn_events_{threshold}", folder, active_spells(stream, threshold), "customer_id")
     return churn_events(spells, threshold)

@@ -36,6 +36,22 @@ def test_stream_state_survives_restart(spark):
     assert state["b"]["n"] == 1
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    schema = "customer_id string, transaction_date timestamp_ntz, amount double, product_name string"
+    # Made-up purchases for the test, each in a file of its own.
+    rows = [(f"c{n % 3}", datetime(2024, 1, 1 + n), float(n), "x") for n in range(9)]
+    spark.createDataFrame(rows, schema).repartition(9, "transaction_date", "amount").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "purchases.parquet"))
+
+    def batches(name, *size):
+        stream = jobs._file_stream(spark, str(tmp_path), "purchases", *size)
+        state = jobs.run_to_end(jobs.rfm_state(stream), LatestRows(spark, f"{tmp_path}/{name}", ["customer_id"]), f"{tmp_path}/{name}_checkpoint")
+        assert {r.customer_id: (r.n, float(r.total_dec)) for r in state.collect()} == {"c0": (3, 9.0), "c1": (3, 12.0), "c2": (3, 15.0)}
+        return len(VersionedStore(spark, f"{tmp_path}/{name}").batches())
+
+    assert batches("together", jobs.BATCH_SIZE) == 1
+    assert 1 < batches("apart", 5_000) < 9
+
+
 def test_late_purchases_correct_churn_events(spark):
     src, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     schema = "customer_id string, transaction_date timestamp_ntz, amount double, product_name string"
