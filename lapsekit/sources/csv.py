@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows of one written file. Texts may hold line breaks, so a file is always read by one task.
+FILE_ROWS = 1_000_000
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 TRANSACTION_SCHEMA = T.StructType(
@@ -57,9 +60,9 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as a folder of UTF-8 CSV part files with a header row."""
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Writes ``df`` as a folder of UTF-8 CSV part files with a header row and at most ``file_rows`` others."""
+    df.write.mode("overwrite").options(**_WRITE_OPTIONS).option("maxRecordsPerFile", file_rows).csv(path)
 
 
 def read_transactions_export(spark: SparkSession, path: str) -> DataFrame:

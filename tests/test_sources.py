@@ -32,6 +32,13 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert back == sorted(ROWS)
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    csv_io.write_csv(spark.createDataFrame(ROWS, SCHEMA).coalesce(1), path, file_rows=2)
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 2
+    assert sorted(tuple(r) for r in csv_io.read_transactions_export(spark, path).collect()) == sorted(ROWS)
+
+
 def test_encoding_detected_per_file(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     text = "transaction_id,product_name\nTXN1,Café Mug\n"
