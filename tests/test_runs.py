@@ -2,13 +2,16 @@
 
 import datetime
 import random
+import threading
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from lapsekit.models import selection
 from lapsekit.models.training import FAMILIES, FamilySettings
 from lapsekit.operators import features as fx
-from lapsekit.operators.cleaning import ColumnMapping
+from lapsekit.operators.cleaning import ColumnMapping, clean_transactions
 from lapsekit.plans import churn_run, forecast, modeling, scoring
 from lapsekit.reports.runs import run_results
 from lapsekit.sources.runstore import read_run
@@ -130,3 +133,20 @@ def test_rescoring_moves_only_customers_with_other_features(spark, purchases):
     assert all(r.churn_probability == r.previous_probability and r.movement == "same" for r in unchanged)
     with pytest.raises(LookupError, match="nobody"):
         scoring.rescore(known, known, "nobody", "never")
+
+
+def test_folds_are_fitted_while_the_final_models_are(spark, monkeypatch):
+    folds_began = threading.Event()
+
+    class Run(modeling.TrainedRun):
+        def prepared(self):
+            return None
+
+        def models(self):
+            return folds_began.wait(20)
+
+        def cross_validation(self):
+            folds_began.set()
+
+    monkeypatch.setattr(selection, "leaderboard", lambda prepared, models, cv: spark.createDataFrame([(models,)], "together boolean"))
+    assert Run(spark, f"together-{uuid.uuid4().hex}").leaderboard().first().together
