@@ -150,3 +150,18 @@ def test_folds_are_fitted_while_the_final_models_are(spark, monkeypatch):
 
     monkeypatch.setattr(selection, "leaderboard", lambda prepared, models, cv: spark.createDataFrame([(models,)], "together boolean"))
     assert Run(spark, f"together-{uuid.uuid4().hex}").leaderboard().first().together
+
+
+def test_predictions_reuse_the_stored_features(spark, purchases, monkeypatch):
+    built = []
+
+    def table(*_):
+        built.append(1)
+        tx = clean_transactions(purchases, MAPPING)
+        return fx.training_table(fx.feature_matrix(tx), fx.churn_labels(tx, 60))
+
+    run = modeling.TrainedRun(spark, f"reused-{uuid.uuid4().hex}", table, settings=SMALL)
+    monkeypatch.setattr(modeling, "training_table", table)
+    monkeypatch.setattr(modeling, "trained_run", lambda *_: run)
+    rows = modeling.train_logistic(spark, "unused").collect()
+    assert len(rows) == 90 and {r.split for r in rows} == {"train", "test"} and len(built) == 1
