@@ -37,6 +37,21 @@ def test_boosted_trees_equal_those_of_mllib_in_few_jobs(spark, monkeypatch, rows
         assert np.allclose(found[i].featureImportances.toArray(), expected.featureImportances.toArray())
 
 
+def test_small_fits_take_no_more_jobs_for_more_rounds(spark):
+    data = [([float(i % 7), float(i % 11)], float(i % 7 > i % 11), [1.0, float(i % 5 > 0)]) for i in range(400)]
+    rows = spark.createDataFrame(data, "features array<double>, label double, weights array<double>").cache()
+
+    def jobs(rounds: int) -> int:
+        spark.sparkContext.setJobGroup(f"{rounds} rounds", "two fits")
+        models = boosting.fit_boosted_trees(rows, 2, [3, 2], rounds, 0.1, 64)
+        assert [m.getNumTrees for m in models] == [rounds, rounds]
+        found = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{rounds} rounds"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return found
+
+    assert jobs(30) < jobs(3) + 5
+
+
 def test_bins_of_summaries_hold_like_numbers_of_rows(monkeypatch):
     monkeypatch.setattr(boosting, "SUMMARY", 2_000)
     limits = lambda *parts: boosting.bin_limits([boosting.value_weights(p, np.ones(len(p))) for p in parts], 64)
