@@ -9,7 +9,7 @@ number of times, and are not kept themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -21,6 +21,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from lapsekit.operators.cleaning import clean_transactions
 
 DAY_MICROS = 86_400_000_000
+#: Groups of customers that share a state: a call for each customer would take far longer than its work.
+#: States that are stored already depend on this number.
+GROUPS = 4_096
 
 
 def _epoch() -> Column:
@@ -51,6 +54,13 @@ def joined_spells(spans: list[tuple[int, int]], lapse: int) -> list[tuple[int, i
     return spells
 
 
+def _by_customer(rows: Iterable[tuple[str, int, int]]) -> dict[str, list[tuple[int, int]]]:
+    found: dict[str, list[tuple[int, int]]] = {}
+    for customer, first, last in rows:
+        found.setdefault(customer, []).append((first, last))
+    return found
+
+
 def active_spells(purchases: DataFrame, threshold: int = 60) -> DataFrame:
     """Stream of (customer_id, firsts, lasts): all spells of each customer whose spells a batch changed.
 
@@ -62,17 +72,21 @@ def active_spells(purchases: DataFrame, threshold: int = 60) -> DataFrame:
     spans = tx.mapInArrow(_combined(lapse // 2), "customer_id string, first long, last long")
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = list(zip(*state.get)) if state.exists else []
-        spells = before
+        spells, changed = _by_customer(zip(*state.get)) if state.exists else {}, {}
         for frame in frames:
-            spells = joined_spells([*spells, *zip(frame["first"].tolist(), frame["last"].tolist())], lapse)
-        if spells != before:
-            firsts, lasts = (list(x) for x in zip(*spells))
-            state.update((firsts, lasts))
-            yield pd.DataFrame({"customer_id": [key[0]], "firsts": [firsts], "lasts": [lasts]})
-
-    return spans.groupBy("customer_id").applyInPandasWithState(
-        update, "customer_id string, firsts array<long>, lasts array<long>", "firsts array<long>, lasts array<long>",
+            for customer, added in _by_customer(zip(*(frame[c].tolist() for c in ("customer_id", "first", "last")))).items():
+                before = spells.get(customer, [])
+                after = joined_spells([*before, *added], lapse)
+                if after != before:
+                    spells[customer] = changed[customer] = after
+        if changed:
+            state.update(tuple(list(x) for x in zip(*((customer, *spell) for customer, of in spells.items() for spell in of))))
+            firsts, lasts = ([[spell[i] for spell in of] for of in changed.values()] for i in (0, 1))
+            yield pd.DataFrame({"customer_id": list(changed), "firsts": firsts, "lasts": lasts})
+
+    grouped = spans.withColumn("customers", F.pmod(F.xxhash64("customer_id"), F.lit(GROUPS)))
+    return grouped.groupBy("customers").applyInPandasWithState(
+        update, "customer_id string, firsts array<long>, lasts array<long>", "customers array<string>, firsts array<long>, lasts array<long>",
         "update", GroupStateTimeout.NoTimeout,
     )
 

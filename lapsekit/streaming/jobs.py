@@ -104,5 +104,5 @@ def streaming_churn_events(spark: SparkSession, folder: str, batch_size: int = B
     Late purchases correct earlier events, and repeated ones add none.
     """
     stream = _file_stream(spark, folder, "purchases", batch_size)
-    spells = _follow(spark, f"churn_events_{threshold}", folder, active_spells(stream, threshold), "customer_id")
+    spells = _follow(spark, f"customer_spells_{threshold}", folder, active_spells(stream, threshold), "customer_id")
     return churn_events(spells, threshold)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsekit.operators import runs
 from lapsekit.sources.versions import VersionedStore
-from lapsekit.streaming import jobs
+from lapsekit.streaming import churn_events as churn_events_module, jobs
 from lapsekit.streaming.churn_events import active_spells, churn_events
 from lapsekit.streaming.results import LatestRows
 
@@ -77,6 +77,19 @@ def test_late_purchases_correct_churn_events(spark):
     assert after(4, ("a", 60), ("a", -5))["a"] == [("new", -5, None)]
 
 
+def test_customers_share_the_state_of_their_group(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(churn_events_module, "GROUPS", 3)
+    schema = "customer_id string, transaction_date timestamp_ntz, amount double, product_name string"
+    for batch in range(2):
+        # Made-up purchases for the test: every customer buys at the start, every second one again after 100 days.
+        rows = [(f"c{n}", datetime(2024, 1, 1) + timedelta(days=100 * batch), 1.0, "x") for n in range(0, 40, batch + 1)]
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/in/batch={batch}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{tmp_path}/in")
+        spells = jobs.run_to_end(active_spells(stream), LatestRows(spark, f"{tmp_path}/table", ["customer_id"]), f"{tmp_path}/checkpoint")
+    assert {r.customer_id: len(r.firsts) for r in spells.collect()} == {f"c{n}": 2 - n % 2 for n in range(40)}
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 3
+
+
 def test_newest_rows_outlast_merged_batches(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = LatestRows(spark, out, ["k"], merge_every=3)
